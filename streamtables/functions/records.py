@@ -54,7 +54,7 @@ def payload_elements(text: Column) -> Column:
     Blank and null payloads give an empty list.
     """
     as_array = F.from_json(text, T.ArrayType(T.StringType()))
-    looks_like_array = F.ltrim(text).startswith("[")
+    looks_like_array = text.rlike(r"^\s*\[")
     return (F.when(text.isNull() | is_blank(text), F.array().cast("array<string>"))
             .when(looks_like_array & as_array.isNotNull(), as_array)
             .otherwise(F.array(text)))

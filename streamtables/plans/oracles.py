@@ -1,13 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
-
-Each ``sql/<query>.sql`` file computes the same rows as the query of that
-name over the tables registered as views under their own names.
-"""
+"""The reference SQL of every job that has one, by job name."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).parent / "sql"
+from streamtables.plans.reference_sql import REFERENCE_SQL
 
-ORACLES = {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+ORACLES = dict(REFERENCE_SQL)
