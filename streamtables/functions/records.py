@@ -56,8 +56,18 @@ def payload_elements(text: Column) -> Column:
     as_array = F.from_json(text, T.ArrayType(T.StringType()))
     looks_like_array = text.rlike(r"^\s*\[")
     return (F.when(text.isNull() | is_blank(text), F.array().cast("array<string>"))
-            .when(looks_like_array & as_array.isNotNull(), as_array)
-            .otherwise(F.array(text)))
+            .otherwise(F.coalesce(F.when(looks_like_array, as_array), F.array(text))))
+
+
+def parsed_elements(text: Column, schema=None) -> Column:
+    """The payload's elements parsed as records: an array of structs.
+
+    Parsing inside ``transform`` keeps one parse per element with the whole
+    schema; accessing fields of a bare ``from_json`` lets the optimizer split
+    it into one parse per field.
+    """
+    schema = schema if schema is not None else RECORD_SCHEMA
+    return F.transform(payload_elements(text), lambda e: F.from_json(e, schema))
 
 
 def _fields_or_nulls(parsed: Column, schema: T.StructType) -> list[Column]:
@@ -77,21 +87,22 @@ def json_records(df: DataFrame, column: str | Column = "message",
     text = F.col(column) if isinstance(column, str) else column
     keep = list(keep if keep is not None else [c for c in df.columns])
     explode = F.posexplode_outer if outer else F.posexplode
-    exploded = df.select(*keep, explode(payload_elements(text)).alias("item", "_elem"))
-    parsed = F.from_json(F.col("_elem"), RECORD_SCHEMA)
+    exploded = df.select(*keep, explode(parsed_elements(text)).alias("item", "_rec"))
     return exploded.select(*keep, F.col("item").cast("int").alias("item"),
-                           *_fields_or_nulls(parsed, RECORD_SCHEMA))
+                           *_fields_or_nulls(F.col("_rec"), RECORD_SCHEMA))
 
 
 def json_records_with_validity(df: DataFrame, column: str | Column,
                                keep: list[str]) -> DataFrame:
     """``json_records`` plus ``is_object``: whether the element is a JSON object."""
     text = F.col(column) if isinstance(column, str) else column
-    exploded = df.select(*keep, F.posexplode(payload_elements(text)).alias("item", "_elem"))
-    parsed = F.from_json(F.col("_elem"), RECORD_SCHEMA)
+    checked = F.transform(payload_elements(text), lambda e: F.struct(
+        F.from_json(e, RECORD_SCHEMA).alias("r"),
+        F.json_object_keys(e).isNotNull().alias("is_object")))
+    exploded = df.select(*keep, F.posexplode(checked).alias("item", "_rec"))
     return exploded.select(*keep, F.col("item").cast("int").alias("item"),
-                           *_fields_or_nulls(parsed, RECORD_SCHEMA),
-                           F.json_object_keys(F.col("_elem")).isNotNull().alias("is_object"))
+                           *_fields_or_nulls(F.col("_rec.r"), RECORD_SCHEMA),
+                           F.col("_rec.is_object").alias("is_object"))
 
 
 def envelope_records(envelopes: DataFrame, keep: list[str] | None = None,
@@ -116,7 +127,7 @@ def parse_timestamp_form(text: Column) -> Column:
     ``time`` is ISO-8601 text read as that instant, or a JSON integer read as
     epoch seconds; decimals, other text and null give null.
     """
-    parsed = F.from_json(text, _VARIANT_TIME_SCHEMA)
+    parsed = F.transform(F.array(text), lambda t: F.from_json(t, _VARIANT_TIME_SCHEMA))[0]
     raw_time = parsed.getField("time")
     kind = F.schema_of_variant(raw_time)
     time = (F.when(kind == "BIGINT",

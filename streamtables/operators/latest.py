@@ -81,8 +81,8 @@ def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms:
         raise ValueError("the window length must be a multiple of the slide")
     n = length_ms // slide_ms
     keys = list(keys)
-    millis = F.col(clock) if clock_is_millis else F.unix_micros(F.col(clock)) / 1000
-    slot = F.floor(millis / slide_ms)
+    slot = (F.floor(F.col(clock) / slide_ms) if clock_is_millis
+            else F.floor(F.unix_micros(F.col(clock)) / (slide_ms * 1000)))
     expanded = (_valid(df, keys, order)
                 .withColumn("_end", F.explode(F.sequence(slot + 1, slot + n))))
     w = Window.partitionBy("_end", *keys).orderBy(F.col(order).desc())

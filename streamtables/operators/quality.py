@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.records import (RECORD_SCHEMA, is_blank, json_records_with_validity,
-                                            payload_elements)
+                                            parsed_elements)
 from streamtables.operators.ordered import (hour_bucket_of_millis, hour_bucket_of_timestamp,
                                             neighbour, prior_max)
 from streamtables.sources.envelopes import epoch_millis, hour_of, utf8_text
@@ -60,13 +60,11 @@ def message_is_bad(text_col: str = "message"):
     so no records are exploded and nothing is shuffled.
     """
     text = F.col(text_col)
-    elements = payload_elements(text)
 
-    def invalid(element):
-        parsed = F.from_json(element, RECORD_SCHEMA)
-        return parsed.getField("id").isNull() | parsed.getField("time").isNull()
+    def invalid(record):
+        return record.getField("id").isNull() | record.getField("time").isNull()
 
-    return text.isNull() | is_blank(text) | F.exists(elements, invalid)
+    return text.isNull() | is_blank(text) | F.exists(parsed_elements(text), invalid)
 
 
 def parse_error_rate(messages: DataFrame) -> DataFrame:
