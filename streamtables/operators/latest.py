@@ -103,25 +103,30 @@ def upsert_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str] =
     """Merge new records into a latest-per-key table.
 
     ``current`` has ``keys, name, maxtime``; ``updates`` has ``keys, name,
-    time`` (plus ``once_by`` columns identifying stored rows). Per key, every
-    candidate at the largest non-null time survives, ties and duplicates from
-    either side included. A key whose candidates all lack a time keeps its
-    current rows; keys present on one side only keep or gain their rows.
+    time`` plus the ``once_by`` columns that identify a stored record. Per
+    key, every candidate at the largest non-null time survives, ties and
+    duplicates from either side included. A key whose candidates all lack a
+    time keeps its current rows; keys present on one side only keep or gain
+    their rows.
+
+    The result keeps the ``once_by`` columns (null for rows that did not
+    come from ``updates``). When ``current`` carries them too, a record
+    merged by an earlier run is recognised and not doubled, so running the
+    merge again with the same input changes nothing.
     """
     keys = list(keys)
     once_by = list(once_by or [])
-    cur = current.select(*keys, "name", F.col("maxtime").alias("time"),
-                         *[F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in once_by],
-                         F.lit(True).alias("_current"))
-    new = _valid(updates, keys, "time").select(*keys, "name", "time", *once_by,
-                                               F.lit(False).alias("_current"))
+    carried = [F.col(c) if c in current.columns
+               else F.lit(None).cast(updates.schema[c].dataType).alias(c) for c in once_by]
+    cur = current.select(*keys, "name", F.col("maxtime").alias("time"), *carried)
+    new = _valid(updates, keys, "time").select(*keys, "name", "time", *once_by)
     w = Window.partitionBy(*keys).orderBy(F.col("time").desc_nulls_last())
     ranked = cur.unionByName(new).withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
     if once_by:
-        from_current = ranked.where(F.col("_current"))
-        from_updates = ranked.where(~F.col("_current")).dropDuplicates(once_by)
-        ranked = from_current.unionByName(from_updates)
-    return ranked.select(*keys, "name", F.col("time").alias("maxtime"))
+        untracked = F.col(once_by[0]).isNull()
+        ranked = ranked.where(untracked).unionByName(
+            ranked.where(~untracked).dropDuplicates(once_by))
+    return ranked.select(*keys, "name", F.col("time").alias("maxtime"), *once_by)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:

@@ -63,17 +63,31 @@ def snapshot_create_as(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan(spark, name)
 
 
-def snapshot_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the stored snapshot with every record of profile_updates."""
-    name = fresh_name("profile_snapshot")
-    root = fresh_dir(spark, "snapshot-versions")
-    tables.replace_with_version(reports.table(spark, folder, "profile_snapshot")
-                                .select("id", "name", "maxtime"), name, root)
+def upsert_snapshot(spark: SparkSession, folder: str, name: str, root: str) -> None:
+    """Merge every record of profile_updates into the versioned table ``name``."""
     updates = reports.update_records(spark, folder, once=False)
     merged = latest.upsert_latest(tables.scan(spark, name), updates,
                                   once_by=reports.RECORD_ID)
     tables.replace_with_version(merged, name, root)
-    return tables.scan(spark, name)
+
+
+def snapshot_upsert_merge(spark: SparkSession, folder: str, reruns: int = 1) -> DataFrame:
+    """Upsert the stored snapshot with every record of profile_updates.
+
+    The table is versioned: each merge writes a new folder and repoints the
+    table, so readers see the old or the new version, never a mix. The
+    table keeps each merged record's (partition, offset, item); ``reruns``
+    extra merges of the same input leave it as the first merge made it.
+    """
+    name = fresh_name("profile_snapshot")
+    root = fresh_dir(spark, "snapshot-versions")
+    start = reports.table(spark, folder, "profile_snapshot").select(
+        "id", "name", "maxtime", F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("item"))
+    tables.replace_with_version(start, name, root)
+    for _ in range(1 + reruns):
+        upsert_snapshot(spark, folder, name, root)
+    return tables.scan(spark, name).select("id", "name", "maxtime")
 
 
 def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:

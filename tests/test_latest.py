@@ -58,7 +58,10 @@ def test_upsert_keeps_untouched_ids_and_time_less_rows(spark):
                                      (3, "bad", None, 0, 3)],
                                     "id int, name string, time long, partition int, offset long")
     merged = upsert_latest(current, updates, once_by=["partition", "offset"])
-    assert Counter(tuple(r) for r in merged.collect()) == Counter(
+    again = upsert_latest(merged, updates, once_by=["partition", "offset"])
+    assert Counter(tuple(r)[:3] for r in again.collect()) == Counter(
+        tuple(r)[:3] for r in merged.collect())
+    assert Counter(tuple(r)[:3] for r in merged.collect()) == Counter(
         [(1, "new", 11), (2, "keep", 20), (3, "x", None), (4, "tie", 40), (4, "tie2", 40),
          (5, "add", 50)])
 
