@@ -182,7 +182,6 @@ SELECT id, max(time) AS maxtime FROM recs GROUP BY id""",
 
     "windowed_snapshot_history": _HISTORY,
     "windowed_latest_snapshot": _FINAL_WINDOW,
-    "snapshot_restart_recovery": _FINAL_WINDOW,
 
     "snapshot_as_of": records_cte() + """
 , w AS (SELECT * FROM valid
@@ -267,9 +266,6 @@ SELECT path, line_no, pos, token FROM toks""",
 SELECT (row_number() OVER (ORDER BY count DESC, value COLLATE "C"))::INTEGER AS rank,
        value, count FROM c ORDER BY count DESC, value COLLATE "C" LIMIT 100""",
 
-    "running_word_count": TOKENS_CTE + """
-SELECT token AS value, count(*) AS count FROM toks GROUP BY token""",
-
     "kv_parse_delimited": KV_CTE + """
 SELECT path, line_no, key, value FROM kv""",
 
@@ -375,8 +371,6 @@ WITH msg AS ({_messages('profile_updates')})
 SELECT "partition", "offset", decode(key) AS key, decode(value) AS value FROM msg
 ORDER BY "partition", "offset" LIMIT 20""",
 
-    "text_lines_read": """SELECT path, line_no, line AS value FROM text_files""",
-
     "publish_text_lines": """SELECT 'key' AS key, line AS value FROM text_files""",
 
     "publish_profile_updates": f"""
@@ -458,6 +452,7 @@ SELECT """ + _ts_ms("e * 15000") + """ AS window_end FROM cand
 WHERE e NOT IN (SELECT e FROM ends)""",
 
     "tumbling_count": _TUMBLING,
+    "tumbling_count_stream": _TUMBLING,
     "window_sort": _TUMBLING,
 
     "tumbling_max": EVENTS_CTE + """
