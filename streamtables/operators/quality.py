@@ -67,11 +67,20 @@ def message_is_bad(text_col: str = "message"):
     return text.isNull() | is_blank(text) | F.exists(parsed_elements(text), invalid)
 
 
-def parse_error_rate(messages: DataFrame) -> DataFrame:
-    """Share of bad messages per partition and arrival hour."""
-    flagged = messages.select("partition", hour_of("timestamp").alias("hour"),
+def parse_error_rate(messages: DataFrame, once_by: list[str] | None = None) -> DataFrame:
+    """Share of bad messages per partition and arrival hour.
+
+    With ``once_by``, rows stored twice are collapsed on the narrow flag
+    rows (message, hour, bad), after the payloads were judged.
+    """
+    once_by = list(once_by or [])
+    keep = [c for c in once_by if c != "partition"]
+    flagged = messages.select("partition", *keep, hour_of("timestamp").alias("hour"),
                               utf8_text("value").alias("message"))
-    flagged = flagged.select("partition", "hour", message_is_bad().cast("long").alias("bad"))
+    flagged = flagged.select("partition", *keep, "hour",
+                             message_is_bad().cast("long").alias("bad"))
+    if once_by:
+        flagged = flagged.dropDuplicates(once_by)
     return (flagged.groupBy("partition", "hour")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("bad").alias("bad"))
             .withColumn("bad_share", F.col("bad") / F.col("messages")))

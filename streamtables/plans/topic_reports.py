@@ -46,13 +46,18 @@ def topic_messages(spark: SparkSession, folder: str, topic: str, once: bool = Tr
 
 def update_records(spark: SparkSession, folder: str, once: bool = True,
                    with_key: bool = False) -> DataFrame:
-    """Records of profile_updates: partition, offset, timestamp, item, id, name, time."""
-    msgs = topic_messages(spark, folder, UPDATES, once)
+    """Records of profile_updates: partition, offset, timestamp, item, id, name, time.
+
+    With ``once``, rows stored twice are collapsed after parsing, on the
+    narrow records, so the shuffle never carries the raw payloads.
+    """
+    msgs = topic_messages(spark, folder, UPDATES, once=False)
     keep = ["partition", "offset", "timestamp"]
     if with_key:
         msgs = msgs.withColumn("key_text", utf8_text("key"))
         keep.append("key_text")
-    return envelope_records(msgs, keep=keep)
+    recs = envelope_records(msgs, keep=keep)
+    return recs.dropDuplicates(RECORD_ID) if once else recs
 
 
 # -- reading and decoding ---------------------------------------------------
@@ -64,7 +69,7 @@ def json_records_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_parse_timestamp_form(spark: SparkSession, folder: str) -> DataFrame:
     """profile_events payloads, one typed row each, time as a timestamp."""
-    return timestamp_form_rows(topic_messages(spark, folder, EVENTS))
+    return event_rows(spark, folder)
 
 
 def json_encode_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +104,27 @@ def envelope_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` messages of profile_updates by partition and offset."""
-    msgs = topic_messages(spark, folder, UPDATES)
-    return (msgs.orderBy("partition", "offset").limit(n)
-            .select("partition", "offset", utf8_text("key").alias("key"),
-                    utf8_text("value").alias("value")))
+    msgs = topic_messages(spark, folder, UPDATES, once=False)
+    first = first_messages(msgs, n, ["partition", "offset"])
+    return first.select("partition", "offset", utf8_text("key").alias("key"),
+                        utf8_text("value").alias("value"))
+
+
+def first_messages(msgs: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """The ``n`` smallest messages by ``order``, rows stored twice counted once.
+
+    A top-``m`` (taken per partition, then merged) is widened until it holds
+    ``n`` distinct messages or the whole topic, so only ``m`` rows ever
+    leave the scan; copies are identical and sort next to each other.
+    """
+    ordered = msgs.orderBy(*order)
+    m = max(n, 1)
+    while True:
+        top = ordered.limit(m)
+        distinct = top.dropDuplicates(order)
+        if distinct.count() >= n or top.count() < m:
+            return distinct.orderBy(*order).limit(n)
+        m *= 2
 
 
 # -- latest rows and maxima ---------------------------------------------------
@@ -164,8 +186,9 @@ def sliding_window_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records per 45 s arrival window, malformed ones included."""
-    msgs = topic_messages(spark, folder, UPDATES)
-    slots = windows.slot_record_counts(msgs, utf8_text("value"), "timestamp", SLIDE_MS)
+    msgs = topic_messages(spark, folder, UPDATES, once=False)
+    slots = windows.slot_record_counts(msgs, utf8_text("value"), "timestamp", SLIDE_MS,
+                                       once_by=["partition", "offset"])
     return windows.window_counts(slots, SLIDE_MS, LENGTH_MS)
 
 
@@ -177,7 +200,12 @@ def empty_window_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return timestamp_form_rows(topic_messages(spark, folder, EVENTS))
+    """profile_events in the timestamp form, one row per stored message.
+
+    Parsed first, then rows stored twice collapse on (partition, offset).
+    """
+    rows = timestamp_form_rows(topic_messages(spark, folder, EVENTS, once=False))
+    return rows.dropDuplicates(["partition", "offset"])
 
 
 def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +240,8 @@ def quarantine_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 def parse_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of bad messages per partition and arrival hour."""
-    return quality.parse_error_rate(topic_messages(spark, folder, UPDATES)).select(
+    return quality.parse_error_rate(topic_messages(spark, folder, UPDATES, once=False),
+                                    once_by=["partition", "offset"]).select(
         "partition", "hour", "messages", "bad", "bad_share")
 
 
