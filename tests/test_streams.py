@@ -170,3 +170,31 @@ def test_landing_folder_lines_keep_empty_lines_and_carriage_returns(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("a.txt", 1, "one two"), ("a.txt", 2, ""), ("a.txt", 3, "three\r"),
                    ("b.txt", 1, "no final newline")]
+
+
+def test_heartbeat_empties_the_table_when_traffic_stops(spark):
+    import time
+
+    from streamtables.streaming.snapshot import heartbeat
+
+    scratch = tempfile.mkdtemp(prefix="heartbeat-test-")
+    landing, work = f"{scratch}/landing", f"{scratch}/job"
+    table = fresh_name("live")
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(b"1", upd(1, "a", 100).encode(), "profile_updates", 0, 0, now, 0),
+            (b"2", upd(2, "b", 200).encode(), "profile_updates", 0, 1, now, 0)]
+    write_file(spark, landing, "now", rows)
+    stream = heartbeat(spark, read_envelope_stream(spark, f"{landing}/*"), rows_per_second=1)
+    query, _ = start_windowed_snapshot(stream, table, work, length="4 seconds",
+                                       slide="2 seconds", processing_time="1 second")
+    try:
+        seen_rows, emptied = False, False
+        deadline = time.time() + 60
+        while time.time() < deadline and not emptied:
+            time.sleep(1)
+            n = spark.table(table).count()
+            seen_rows = seen_rows or n == 2
+            emptied = seen_rows and n == 0
+        assert seen_rows and emptied
+    finally:
+        query.stop()
