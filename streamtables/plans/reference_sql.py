@@ -60,6 +60,11 @@ recs AS (
 valid AS (SELECT * FROM recs WHERE id IS NOT NULL AND time IS NOT NULL)"""
 
 
+def _floor_div(x: str, n: int) -> str:
+    """Integer division rounding down, also for negative ``x``."""
+    return f"((({x}) - ((({x}) % {n}) + {n}) % {n}) // {n})"
+
+
 def _ms(ts: str) -> str:
     return f"(epoch_us({ts}) // 1000)"
 
@@ -191,9 +196,8 @@ m AS (SELECT id, max(time) AS maxtime FROM w GROUP BY id)
 SELECT w.id, w.name, w.time AS maxtime FROM w JOIN m ON w.id = m.id AND w.time = m.maxtime""",
 
     "event_time_latest_window": records_cte() + """
-, w AS (SELECT (time // 15000 + k) * 15000 AS end_ms, valid.*
-        FROM valid, (VALUES (1), (2), (3)) t(k)
-        WHERE time >= 0),
+, w AS (SELECT (""" + _floor_div("time", 15000) + """ + k) * 15000 AS end_ms, valid.*
+        FROM valid, (VALUES (1), (2), (3)) t(k)),
 m AS (SELECT end_ms, id, max(time) AS maxtime FROM w GROUP BY end_ms, id)
 SELECT """ + _ts_ms("w.end_ms") + """ AS window_end, w.id, w.name, w.time AS maxtime
 FROM w JOIN m ON w.end_ms = m.end_ms AND w.id = m.id AND w.time = m.maxtime""",
