@@ -169,3 +169,9 @@ def json_encode(df: DataFrame, id_col: str = "id", name_col: str = "name",
     return df.select(F.col(id_col).alias("id"),
                      compact_update_json(F.col(id_col), F.col(name_col), F.col(time_col))
                      .alias("value"))
+
+
+def struct_flatten(df: DataFrame, column: str) -> DataFrame:
+    """Promote a struct column's fields to top-level columns, one level deep."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, f"{column}.*")

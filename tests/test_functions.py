@@ -116,3 +116,13 @@ def test_tokens_follow_single_space_split(spark):
     assert {n: [t for _, t in sorted(v)] for n, v in got.items()} == {
         0: ["a", "b"], 1: ["a", "", "b"], 2: ["", "a"], 3: ["a", "b"], 4: [""],
         6: ["a\tb"], 7: ["A", "a,"], 8: ["x\r"]}
+
+
+def test_struct_flatten_and_preview(spark):
+    from streamtables.functions.records import struct_flatten
+    from streamtables.operators.tables import preview
+    df = spark.createDataFrame([(3, (1, "a")), (1, (2, "b")), (2, (3, "c"))],
+                               "k int, s struct<x:int,y:string>")
+    assert struct_flatten(df, "s").columns == ["k", "x", "y"]
+    assert [r.k for r in preview(df, 2, ["k"]).collect()] == [1, 2]
+    assert preview(df, 5).count() == 3

@@ -118,3 +118,13 @@ def test_bucketed_scans_equal_plain_scans(spark):
         for o in range(8):
             expect = (rows[(k - 1) * 8 + o + 1][3], True) if o < 7 else (None, False)
             assert by_key[(k, o)] == expect
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=rows_strategy)
+def test_rank_form_equals_the_self_join_form(spark, rows):
+    from streamtables.operators.tables import LATEST_BY_SELF_JOIN, sql_over_views
+    df = spark.createDataFrame(rows, SCHEMA)
+    joined = sql_over_views(spark, LATEST_BY_SELF_JOIN, records=df)
+    assert Counter(tuple(r) for r in joined.collect()) == Counter(
+        tuple(r) for r in latest_per_key(df).collect())
