@@ -12,12 +12,15 @@ that follow the order (an hour of event or arrival time, a day of commits):
 3. a join on (key, bucket) adds the inherited value back.
 
 Step 2 handles one row per bucket, so it stays small however large a key is.
+Steps 1 and 3 read the same input twice, so the input is persisted (memory,
+spilling to disk; lost blocks are recomputed from lineage) and parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ def prior_max(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
     order is total; pass a total order.
     """
     key = list(key)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     inside = Window.partitionBy(*key, bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = df.withColumn("_inside", F.max(value).over(inside))
@@ -51,6 +55,7 @@ def neighbour(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
     no neighbour). ``bucket`` must be non-decreasing along ``order``.
     """
     key = list(key)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sort_key = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     wb = Window.partitionBy(*key).orderBy(bucket)

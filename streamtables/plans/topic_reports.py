@@ -20,7 +20,7 @@ from streamtables.functions.records import (envelope_records, json_encode,
 from streamtables.functions.text import line_tokens
 from streamtables.operators import latest, offsets, quality, windows, words
 from streamtables.sources.envelopes import (ENVELOPE_COLUMNS, on_topics, read_envelopes,
-                                            stored_messages, topic_read, utf8_text)
+                                            spread, stored_messages, topic_read, utf8_text)
 
 UPDATES = "profile_updates"
 EVENTS = "profile_events"
@@ -40,7 +40,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, folder: str, topic: str, once: bool = True) -> DataFrame:
     """Messages of one topic; ``once`` collapses rows stored twice."""
-    msgs = on_topics(envelopes(spark, folder), topic).select(*ENVELOPE_COLUMNS)
+    msgs = spread(on_topics(envelopes(spark, folder), topic).select(*ENVELOPE_COLUMNS))
     return stored_messages(msgs, ["partition", "offset"]) if once else msgs
 
 

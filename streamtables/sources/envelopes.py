@@ -65,6 +65,22 @@ def read_kafka(spark: SparkSession, bootstrap: str, topics: str | Sequence[str],
     return reader.load()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a bounded input over all cores when it arrives in too few splits.
+
+    A topic with few partitions or a file with one row group reaches Spark
+    as a handful of tasks, and everything pipelined after the scan (JSON
+    parsing above all) would run on that many cores. Such an input is
+    round-robin repartitioned to the cluster's parallelism first; an input
+    that already has enough splits is left alone, so large inputs pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def on_topics(envelopes: DataFrame, topics: str | Sequence[str]) -> DataFrame:
     """Messages of the listed topics only; the filter reaches the Parquet scan."""
     names = _as_list(topics)

@@ -179,14 +179,18 @@ def test_heartbeat_empties_the_table_when_traffic_stops(spark):
 
     scratch = tempfile.mkdtemp(prefix="heartbeat-test-")
     landing, work = f"{scratch}/landing", f"{scratch}/job"
+    os.makedirs(landing)
     table = fresh_name("live")
+    stream = heartbeat(spark, read_envelope_stream(spark, f"{landing}/*"), rows_per_second=1)
+    query, _ = start_windowed_snapshot(stream, table, work, length="6 seconds",
+                                       slide="2 seconds", processing_time="1 second")
+    started = time.time()
+    while query.lastProgress is None and time.time() < started + 60:
+        time.sleep(0.5)
     now = dt.datetime.now(dt.timezone.utc)
     rows = [(b"1", upd(1, "a", 100).encode(), "profile_updates", 0, 0, now, 0),
             (b"2", upd(2, "b", 200).encode(), "profile_updates", 0, 1, now, 0)]
     write_file(spark, landing, "now", rows)
-    stream = heartbeat(spark, read_envelope_stream(spark, f"{landing}/*"), rows_per_second=1)
-    query, _ = start_windowed_snapshot(stream, table, work, length="4 seconds",
-                                       slide="2 seconds", processing_time="1 second")
     try:
         seen_rows, emptied = False, False
         deadline = time.time() + 60
