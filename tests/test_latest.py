@@ -75,7 +75,7 @@ def test_snapshot_changes(spark):
     assert got == {2: "changed", 4: "added", 5: "removed"}
 
 
-def test_sliding_latest_replays_the_snapshot_fixture(spark):
+def test_sliding_latest_lets_a_stale_record_win_after_newer_ones_leave(spark):
     # Arrivals in seconds after a slide boundary; a stale record wins once newer ones leave.
     base = 1_704_067_200_000
     rows = [(1, "a", 100, 1), (2, "b", 110, 2), (1, "stale", 50, 16), (2, "c", 120, 17),
