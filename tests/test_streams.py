@@ -202,3 +202,22 @@ def test_heartbeat_empties_the_table_when_traffic_stops(spark):
         assert seen_rows and emptied
     finally:
         query.stop()
+
+
+def test_versioned_latest_rewrites_only_the_buckets_a_batch_touches(spark):
+    scratch = tempfile.mkdtemp(prefix="buckets-test-")
+    job = running.VersionedLatest(spark, f"{scratch}/job", buckets=16)
+    first = spark.createDataFrame(
+        [envelope(i, f'{{"id":{i},"name":"n","time":{1793599200 + i}}}', i,
+                  topic="profile_events") for i in range(40)], ENVELOPE_SCHEMA)
+    job.handle(running.timestamp_form_stream(first), 0)
+    before = job.manifest()
+    second = spark.createDataFrame(
+        [envelope(100, '{"id":7,"name":"m","time":1893599200}', 100, topic="profile_events")],
+        ENVELOPE_SCHEMA)
+    job.handle(running.timestamp_form_stream(second), 1)
+    after = job.manifest()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    rows = {r.id: r.name for r in job.read().collect()}
+    assert len(rows) == 40 and rows[7] == "m"
