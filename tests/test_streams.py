@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamtables.session import fresh_name
@@ -34,7 +35,8 @@ def table_rows(spark, table):
     return Counter(tuple(r) for r in spark.table(table).collect())
 
 
-def test_windowed_snapshot_slide_by_slide_with_restarts(spark):
+@pytest.mark.parametrize("atomic", [False, True])
+def test_windowed_snapshot_slide_by_slide_with_restarts(spark, atomic):
     scratch = tempfile.mkdtemp(prefix="snapshot-test-")
     landing, work = f"{scratch}/landing", f"{scratch}/job"
     table = fresh_name("snap")
@@ -53,7 +55,8 @@ def test_windowed_snapshot_slide_by_slide_with_restarts(spark):
 
     def run():
         stream = read_envelope_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-        query, job = start_windowed_snapshot(stream, table, work, available_now=True)
+        query, job = start_windowed_snapshot(stream, table, work, available_now=True,
+                                             atomic=atomic)
         query.awaitTermination()
         query.stop()
         return job
