@@ -231,6 +231,12 @@ SELECT id, CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
                 ELSE 'changed' END AS change
 FROM cmp WHERE NOT in_old OR NOT in_new OR differ > 0""",
 
+    "snapshot_staleness": records_cte() + """
+, s AS (SELECT id, max(maxtime) AS snapshot_maxtime FROM profile_snapshot GROUP BY id),
+t AS (SELECT id, max(time) AS topic_maxtime FROM valid GROUP BY id)
+SELECT s.id, s.snapshot_maxtime, t.topic_maxtime, t.topic_maxtime - s.snapshot_maxtime AS behind_ms
+FROM s LEFT JOIN t ON s.id = t.id""",
+
     "hourly_distinct_ids": records_cte() + f"""
 SELECT {_hour('"timestamp"')} AS hour, count(*) AS records, count(DISTINCT id) AS ids
 FROM valid GROUP BY 1""",

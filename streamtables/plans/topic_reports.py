@@ -175,6 +175,25 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return latest.snapshot_changes(table(spark, folder, "profile_snapshot"), new)
 
 
+def snapshot_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per id of the stored snapshot: how far its time trails the topic's newest record.
+
+    ``snapshot_maxtime`` is the id's largest snapshot time, ``topic_maxtime``
+    the largest time among its valid records on profile_updates (null if it
+    has none) and ``behind_ms`` their difference. Both sides are per-id
+    aggregates (partial, map-side), so the join is between two id-sized
+    tables and a hot id costs nothing extra.
+    """
+    snap = table(spark, folder, "profile_snapshot").groupBy("id").agg(
+        F.max("maxtime").alias("snapshot_maxtime"))
+    valid = update_records(spark, folder, once=False).where(
+        F.col("id").isNotNull() & F.col("time").isNotNull())
+    topic = latest.max_per_key(valid, ["id"], "time", "topic_maxtime")
+    return (snap.join(topic, "id", "left")
+            .select("id", "snapshot_maxtime", "topic_maxtime",
+                    (F.col("topic_maxtime") - F.col("snapshot_maxtime")).alias("behind_ms")))
+
+
 # -- windows ------------------------------------------------------------------
 
 def sliding_window_assign(spark: SparkSession, folder: str) -> DataFrame:
