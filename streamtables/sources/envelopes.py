@@ -51,13 +51,21 @@ def read_envelope_stream(spark: SparkSession, folder: str, glob: str | None = No
 
 def read_kafka(spark: SparkSession, bootstrap: str, topics: str | Sequence[str],
                start: str = "earliest", stream: bool = True,
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Subscribe to Kafka topics; needs the Kafka connector on the classpath."""
+               options: dict[str, str] | None = None,
+               min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to Kafka topics; needs the Kafka connector on the classpath.
+
+    ``min_partitions`` (default: the cluster's parallelism) splits large
+    offset ranges across tasks, so a topic with few partitions still parses
+    on every core.
+    """
     reader = spark.readStream if stream else spark.read
+    parts = min_partitions or spark.sparkContext.defaultParallelism
     reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", ",".join(_as_list(topics)))
-              .option("startingOffsets", start))
+              .option("startingOffsets", start)
+              .option("minPartitions", str(parts)))
     if not stream:
         reader = reader.option("endingOffsets", "latest")
     for key, value in (options or {}).items():
