@@ -268,6 +268,10 @@ SELECT value, count(*) AS count FROM toks GROUP BY value""",
 SELECT """ + _ts_ms("(epoch_us(\"timestamp\") // 15000000) * 15000") + """ AS window_start,
        value, count(*) AS count FROM toks GROUP BY ALL""",
 
+    "chat_word_count_stream": _CHAT_TOKENS + """
+SELECT """ + _ts_ms("(epoch_us(\"timestamp\") // 15000000) * 15000") + """ AS window_start,
+       value, count(*) AS count FROM toks GROUP BY ALL""",
+
     "tokenize": TOKENS_CTE + """
 SELECT path, line_no, pos, token FROM toks""",
 

@@ -107,11 +107,14 @@ def stored_messages(envelopes: DataFrame, key: Sequence[str] = MESSAGE_ID) -> Da
 
 
 def topic_read(envelopes: DataFrame, topics: str | Sequence[str] = "profile_updates",
-               start: str = "earliest") -> DataFrame:
+               start: str = "earliest", delay: str = "1 hour") -> DataFrame:
     """Subscribe to topics: every stored message of those topics, once.
 
     ``start="latest"`` on a finished log gives no rows, as a consumer that
-    joins at the end of the log sees nothing until new messages arrive.
+    joins at the end of the log sees nothing until new messages arrive. On a
+    stream, copies are dropped under a watermark of ``delay`` on arrival
+    time (copies share their arrival timestamp), which keeps the state
+    bounded.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
@@ -119,7 +122,8 @@ def topic_read(envelopes: DataFrame, topics: str | Sequence[str] = "profile_upda
     if start == "latest":
         picked = picked.where(F.lit(False))
     if picked.isStreaming:
-        return picked.select(*ENVELOPE_COLUMNS).dropDuplicates(MESSAGE_ID)
+        return (picked.select(*ENVELOPE_COLUMNS).withWatermark("timestamp", delay)
+                .dropDuplicatesWithinWatermark(MESSAGE_ID))
     return stored_messages(picked.select(*ENVELOPE_COLUMNS))
 
 
