@@ -21,7 +21,8 @@ KV_SCHEMA = T.StructType([
 
 FIELD_SEPARATOR = "\u0001"
 NULL_MARKER = "\\N"
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Patterns end in \z: Java's $ would also match before a final line terminator.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def fields_of(line: Column) -> Column:

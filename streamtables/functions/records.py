@@ -35,10 +35,10 @@ _VARIANT_TIME_SCHEMA = "id int, name string, time variant"
 
 # ISO-8601 instants accepted in the timestamp form: date, 'T' or space,
 # hh:mm:ss, optional fraction, optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # A value that holds nothing but white space (or nothing at all).
-BLANK = r"^\s*$"
+BLANK = r"^\s*\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -115,7 +115,7 @@ def envelope_records(envelopes: DataFrame, keep: list[str] | None = None,
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text as a timestamp; no zone means UTC; anything else null."""
-    utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(
         F.regexp_replace(utc, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
 

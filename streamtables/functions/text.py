@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A line made of one or more space characters and nothing else.
-SPACES_ONLY = r"^ +$"
+SPACES_ONLY = r"^ +\z"
 
 
 def line_tokens(line: Column) -> Column:

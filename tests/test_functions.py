@@ -14,12 +14,14 @@ from streamtables.functions.text import tokenize
 
 def test_delimited_lines_read_like_a_hive_text_table(spark):
     lines = ["1\x01a", "2\x01b", "x\x01c", "4", "5\x01\\N", "6\x01f\x01extra", "7\x01",
-             '8\x01"q"', "", " 9\x01v", "-3\x01m", "3000000000\x01big", "10\x01v\r", "11\tv"]
+             '8\x01"q"', "", " 9\x01v", "-3\x01m", "3000000000\x01big", "10\x01v\r", "11\tv",
+             "12\r", "13\r\x01v", "14\n"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "n int, line string")
     got = {r.n: (r.key, r.value) for r in parse_kv_lines(df, "line", ["n"]).collect()}
     assert got == {0: (1, "a"), 1: (2, "b"), 2: (None, "c"), 3: (4, None), 4: (5, None),
                    5: (6, "f"), 6: (7, ""), 7: (8, '"q"'), 8: (None, None), 9: (None, "v"),
-                   10: (-3, "m"), 11: (None, "big"), 12: (10, "v\r"), 13: (None, None)}
+                   10: (-3, "m"), 11: (None, "big"), 12: (10, "v\r"), 13: (None, None),
+                   14: (None, None), 15: (None, "v"), 16: (None, None)}
 
 
 def test_load_problems_take_the_first_defect(spark):
@@ -108,14 +110,14 @@ def test_compact_json_escapes_and_round_trips(spark):
 
 
 def test_tokens_follow_single_space_split(spark):
-    lines = ["a b", "a  b", " a", "a b  ", "", "   ", "a\tb", "A a,", "x\r"]
+    lines = ["a b", "a  b", " a", "a b  ", "", "   ", "a\tb", "A a,", "x\r", "  \r", " \n"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "n int, line string")
     got = {}
     for r in tokenize(df, "line", ["n"]).collect():
         got.setdefault(r.n, []).append((r.pos, r.token))
     assert {n: [t for _, t in sorted(v)] for n, v in got.items()} == {
         0: ["a", "b"], 1: ["a", "", "b"], 2: ["", "a"], 3: ["a", "b"], 4: [""],
-        6: ["a\tb"], 7: ["A", "a,"], 8: ["x\r"]}
+        6: ["a\tb"], 7: ["A", "a,"], 8: ["x\r"], 9: ["", "", "\r"], 10: ["", "\n"]}
 
 
 def test_struct_flatten_and_preview(spark):
