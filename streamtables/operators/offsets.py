@@ -117,8 +117,10 @@ def resume_positions(commits: DataFrame, messages: DataFrame, group: str) -> Dat
     """
     pos = positions(commits.where(F.col("group_id") == group)).select(
         *PARTITION_KEY, "committed_offset")
-    topics = pos.select("topic").distinct()
-    earliest = (messages.join(F.broadcast(topics), "topic", "left_semi")
+    # The topic names a group consumes: a handful, read as a list so the
+    # filter reaches the scan of the log.
+    topics = [r[0] for r in pos.select("topic").distinct().collect()]
+    earliest = (messages.where(F.col("topic").isin(topics))
                 .groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_earliest")))
     return (earliest.join(pos, PARTITION_KEY, "full")
             .select(*PARTITION_KEY, F.coalesce(F.col("committed_offset"), F.col("_earliest"))

@@ -356,7 +356,9 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str,
                                            "timestamp")
     starts = offsets.resume_positions(table(spark, folder, "consumer_commits"),
                                       msgs.select("topic", "partition", "offset"), group)
-    picked = offsets.messages_from(msgs, starts, "start_offset")
+    topics = [r[0] for r in starts.select("topic").distinct().collect()]
+    picked = offsets.messages_from(msgs.where(F.col("topic").isin(topics)), starts,
+                                   "start_offset")
     return stored_messages(picked.select("topic", "partition", "offset", "key", "value",
                                          "timestamp"))
 
