@@ -17,9 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SNAPSHOT_COLUMNS = ["id", "name", "maxtime"]
-
-
 def _valid(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     cond = F.col(order).isNotNull()
     for k in keys:
@@ -93,11 +90,6 @@ def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms:
                           *keys, *payload, F.col(order).alias("maxtime"))
 
 
-def window_bounds(end_ms: int, length_ms: int = 45_000) -> tuple[int, int]:
-    """[start, end) of the window ending at ``end_ms``, in epoch milliseconds."""
-    return end_ms - length_ms, end_ms
-
-
 def upsert_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str] = ("id",),
                   once_by: Sequence[str] | None = None) -> DataFrame:
     """Merge new records into a latest-per-key table.

@@ -48,22 +48,16 @@ def commit_resets(commits: DataFrame) -> DataFrame:
             .select(*GROUP_KEY, "committed_at", "next_offset", "previous_offset"))
 
 
-def end_offsets(messages: DataFrame) -> DataFrame:
-    """Largest stored offset + 1 per (topic, partition)."""
-    return messages.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end_offset"))
-
-
-def messages_from(messages: DataFrame, starts: DataFrame, start_col: str = "start_offset",
-                  carry: list[str] | None = None) -> DataFrame:
+def messages_from(messages: DataFrame, starts: DataFrame,
+                  start_col: str = "start_offset") -> DataFrame:
     """Messages at or above a per-partition start offset (inner join on partition).
 
-    ``starts`` has topic, partition, ``start_col`` and the ``carry`` columns.
+    ``starts`` has topic, partition and ``start_col``.
     A small start table is broadcast (its size is counted first); a large
     one is joined on (topic, partition, offset bucket): each start is
     repeated for the buckets from its own to the partition's last, so no
     join key holds more than one bucket of the log.
     """
-    carry = list(carry or [])
     n_starts = starts.count()
     if n_starts <= BROADCAST_POSITIONS:
         joined = messages.join(F.broadcast(starts), PARTITION_KEY, "inner")

@@ -71,3 +71,38 @@ def test_loading_a_dump_twice_duplicates_it(spark, sf0001):
     assert spark.table(name).count() == 2 * one_file.count()
     tables.create_table(spark, name, tables.KV_TABLE_DDL)
     assert spark.table(name).count() == 2 * one_file.count()
+
+
+def test_dump_files_on_disk_keep_carriage_returns_and_load_by_append(spark):
+    from streamtables.operators.tables import read_delimited_files
+    scratch = tempfile.mkdtemp(prefix="dumps-")
+    with open(f"{scratch}/dump-1.txt", "w", newline="") as handle:
+        handle.write("1\x01a\r\n2\x01b\r\n\\N\x01c")
+    lines = read_delimited_files(spark, f"{scratch}/dump-1.txt")
+    assert sorted(r.line for r in lines.collect()) == ["1\x01a\r", "2\x01b\r", "\\N\x01c"]
+    name = fresh_name("kv")
+    tables.create_table(spark, name, tables.KV_TABLE_DDL)
+    tables.load_delimited(lines, name)
+    assert Counter(tuple(r) for r in spark.table(name).collect()) == Counter(
+        [(1, "a\r"), (2, "b\r"), (None, "c")])
+
+
+def test_per_batch_apply_and_graceful_stop(spark):
+    import time
+
+    from streamtables.streaming.running import per_batch_apply, stop_gracefully
+    scratch = tempfile.mkdtemp(prefix="per-batch-")
+    seen = []
+
+    def remember(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    stream = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    query = per_batch_apply(stream, remember, f"{scratch}/checkpoint",
+                            processing_time="1 second")
+    deadline = time.time() + 60
+    while len(seen) < 2 and time.time() < deadline:
+        time.sleep(0.5)
+    stop_gracefully(query)
+    assert not query.isActive
+    assert [b for b, _ in seen] == list(range(len(seen))) and len(seen) >= 2
