@@ -83,10 +83,15 @@ def spread(df: DataFrame) -> DataFrame:
     that already has enough splits is left alone, so large inputs pay no
     extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    return df if splits >= cores else df.repartition(cores)
 
 
 def on_topics(envelopes: DataFrame, topics: str | Sequence[str]) -> DataFrame:
