@@ -148,11 +148,29 @@ def id_first_last_seen(records: DataFrame) -> DataFrame:
                  F.count_distinct("name").alias("names")))
 
 
-def duplicate_payloads(messages: DataFrame) -> DataFrame:
-    """Payloads held by two or more stored messages, compared byte for byte."""
-    text = utf8_text("value")
-    return (messages.where(F.col("value").isNotNull() & ~is_blank(text))
-            .groupBy("value")
+def duplicate_payloads(messages: DataFrame,
+                       once_by: list[str] | None = None) -> DataFrame:
+    """Payloads held by two or more stored messages, compared byte for byte.
+
+    With ``once_by`` (the columns naming a stored message) ``messages`` may
+    hold rows stored twice; they count once. Payloads are first grouped by a
+    128-bit hash on narrow rows (message key, arrival, hashes), so the bulk
+    of the topic never ships its bytes; only messages whose hash repeats are
+    then grouped by their exact bytes, so a hash collision cannot merge two
+    payloads.
+    """
+    once_by = list(once_by or [])
+    kept = (messages.where(F.col("value").isNotNull() & ~is_blank(utf8_text("value")))
+            .withColumn("_h1", F.xxhash64("value")).withColumn("_h2", F.hash("value")))
+    narrow = kept.select(*once_by, "_h1", "_h2")
+    if once_by:
+        narrow = narrow.dropDuplicates(once_by)
+    repeated = (narrow.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_h1", "_h2"))
+    candidates = kept.join(repeated, ["_h1", "_h2"], "left_semi")
+    if once_by:
+        candidates = candidates.dropDuplicates(once_by)
+    return (candidates.groupBy("value")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("timestamp").alias("first_arrival"),
                  F.max("timestamp").alias("last_arrival"))

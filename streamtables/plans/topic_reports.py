@@ -292,7 +292,8 @@ def id_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads sent more than once."""
-    return quality.duplicate_payloads(topic_messages(spark, folder, UPDATES))
+    return quality.duplicate_payloads(topic_messages(spark, folder, UPDATES, once=False),
+                                      once_by=["partition", "offset"])
 
 
 def hourly_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,16 +366,37 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str,
 
 # -- words on topics ------------------------------------------------------------
 
+def chat_tokens_once(spark: SparkSession, folder: str, window: bool) -> DataFrame:
+    """Token counts over chat_lines, each stored message counted once.
+
+    Every stored row is tokenized, then the tokens of the extra copies of
+    messages stored twice are subtracted. Copies are found on narrow
+    (partition, offset) keys, so the payload bytes are never shuffled to
+    de-duplicate them; only the (few) copied messages are tokenized twice.
+    """
+    msgs = topic_messages(spark, folder, CHAT, once=False).where(F.col("value").isNotNull())
+    start = F.timestamp_millis(F.floor(F.unix_millis("timestamp") / SLIDE_MS) * SLIDE_MS)
+    keys = ["window_start", "value"] if window else ["value"]
+
+    def tokens(df: DataFrame, weight) -> DataFrame:
+        cols = [start.alias("window_start")] if window else []
+        return df.select(*cols, F.explode(line_tokens(utf8_text("value"))).alias("value"),
+                         weight.alias("_w"))
+
+    copies = (msgs.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1))
+    extra = msgs.join(copies, ["partition", "offset"], "inner").dropDuplicates(
+        ["partition", "offset"])
+    weighted = tokens(msgs, F.lit(1).cast("long")).unionByName(
+        tokens(extra, 1 - F.col("_n")))
+    return weighted.groupBy(*keys).agg(F.sum("_w").alias("count"))
+
+
 def chat_line_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Token frequencies over chat_lines messages."""
-    msgs = topic_messages(spark, folder, CHAT).where(F.col("value").isNotNull())
-    return words.word_count(msgs.select(utf8_text("value").alias("line")), "line")
+    return chat_tokens_once(spark, folder, window=False)
 
 
 def chat_word_count_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Token frequencies per 15 s arrival window over chat_lines."""
-    msgs = topic_messages(spark, folder, CHAT).where(F.col("value").isNotNull())
-    start = F.timestamp_millis(F.floor(F.unix_millis("timestamp") / SLIDE_MS) * SLIDE_MS)
-    tokens = msgs.select(start.alias("window_start"),
-                         F.explode(line_tokens(utf8_text("value"))).alias("value"))
-    return tokens.groupBy("window_start", "value").agg(F.count(F.lit(1)).alias("count"))
+    return chat_tokens_once(spark, folder, window=True)
