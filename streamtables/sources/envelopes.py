@@ -104,11 +104,18 @@ def on_topics(envelopes: DataFrame, topics: str | Sequence[str]) -> DataFrame:
 def stored_messages(envelopes: DataFrame, key: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """One row per stored message: rows stored twice are all-column copies.
 
-    The shuffle is on (topic, partition, offset), which spreads evenly since
-    offsets are distinct within a partition; map-side partial aggregation
-    drops copies that share a task before anything moves.
+    Copies are a small share of the log, so the whole log is not shuffled
+    with its payloads to find them. The keys that occur more than once are
+    counted on a narrow scan of the key columns; rows with a unique key pass
+    through an anti-join (broadcast at run time when the copied keys are
+    few), and only the copied rows are de-duplicated.
     """
-    return envelopes.dropDuplicates(list(key))
+    key = list(key)
+    copied = (envelopes.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select(*key))
+    unique = envelopes.join(copied, key, "left_anti")
+    once = envelopes.join(copied, key, "left_semi").dropDuplicates(key)
+    return unique.unionByName(once).select(*envelopes.columns)
 
 
 def topic_read(envelopes: DataFrame, topics: str | Sequence[str] = "profile_updates",
