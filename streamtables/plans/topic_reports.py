@@ -48,16 +48,16 @@ def update_records(spark: SparkSession, folder: str, once: bool = True,
                    with_key: bool = False) -> DataFrame:
     """Records of profile_updates: partition, offset, timestamp, item, id, name, time.
 
-    With ``once``, rows stored twice are collapsed after parsing, on the
-    narrow records, so the shuffle never carries the raw payloads.
+    With ``once``, rows stored twice are collapsed before parsing by
+    ``stored_messages``, which shuffles only the narrow keys of copied
+    messages, and each message is parsed once.
     """
-    msgs = topic_messages(spark, folder, UPDATES, once=False)
+    msgs = topic_messages(spark, folder, UPDATES, once)
     keep = ["partition", "offset", "timestamp"]
     if with_key:
         msgs = msgs.withColumn("key_text", utf8_text("key"))
         keep.append("key_text")
-    recs = envelope_records(msgs, keep=keep)
-    return recs.dropDuplicates(RECORD_ID) if once else recs
+    return envelope_records(msgs, keep=keep)
 
 
 # -- reading and decoding ---------------------------------------------------
@@ -205,9 +205,8 @@ def sliding_window_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Records per 45 s arrival window, malformed ones included."""
-    msgs = topic_messages(spark, folder, UPDATES, once=False)
-    slots = windows.slot_record_counts(msgs, utf8_text("value"), "timestamp", SLIDE_MS,
-                                       once_by=["partition", "offset"])
+    msgs = topic_messages(spark, folder, UPDATES)
+    slots = windows.slot_record_counts(msgs, utf8_text("value"), "timestamp", SLIDE_MS)
     return windows.window_counts(slots, SLIDE_MS, LENGTH_MS)
 
 
@@ -219,12 +218,8 @@ def empty_window_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """profile_events in the timestamp form, one row per stored message.
-
-    Parsed first, then rows stored twice collapse on (partition, offset).
-    """
-    rows = timestamp_form_rows(topic_messages(spark, folder, EVENTS, once=False))
-    return rows.dropDuplicates(["partition", "offset"])
+    """profile_events in the timestamp form, one row per stored message."""
+    return timestamp_form_rows(topic_messages(spark, folder, EVENTS))
 
 
 def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,8 +254,7 @@ def quarantine_split(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 def parse_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of bad messages per partition and arrival hour."""
-    return quality.parse_error_rate(topic_messages(spark, folder, UPDATES, once=False),
-                                    once_by=["partition", "offset"]).select(
+    return quality.parse_error_rate(topic_messages(spark, folder, UPDATES)).select(
         "partition", "hour", "messages", "bad", "bad_share")
 
 
