@@ -5,15 +5,26 @@ time, other payload) and exact duplicates all survive, which is why it is a
 ``rank() = 1`` filter and not ``dropDuplicates``/``max_by``. Rows with a null
 key or a null time never win.
 
-Plan shape: ``rank() = 1`` lets Spark insert a partial ``WindowGroupLimit``
-before the shuffle, so each map task ships only its local winners. A key that
-holds a third of all rows costs one local sort, not a third of the shuffle.
+Two plan shapes are offered:
+
+* ``join`` (the default for whole-history latest rows): per-key maxima are a
+  partial aggregate, and the rows are equi-joined to them on (key, time).
+  With few keys the maxima are broadcast at run time and every row is
+  filtered where it is read. With many keys the join hashes on (key, time),
+  and adaptive skew-join splitting breaks up a (key, time) that holds a flood
+  of identical copies. No task ever has to emit a hot key's winners alone.
+  The input is persisted so it is read and parsed once.
+* ``rank``: ``rank() = 1`` lets Spark insert a partial ``WindowGroupLimit``
+  before the shuffle, so each map task ships only its local winners. A
+  key that holds a third of all rows costs one local sort, not a third of
+  the shuffle, but all of one key's tied winners meet in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +35,29 @@ def _valid(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.where(cond)
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time") -> DataFrame:
-    """Every row whose ``order`` equals the largest of its key; all columns kept."""
+def latest_rows(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time",
+                method: str = "rank") -> DataFrame:
+    """Every row whose ``order`` equals the largest of its key; all columns kept.
+
+    ``method`` is ``rank`` or ``join`` (see the module notes).
+    """
     keys = list(keys)
+    valid = _valid(df, keys, order)
+    if method == "join":
+        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+        maxima = valid.groupBy(*keys).agg(F.max(order).alias(order))
+        return valid.join(maxima, [*keys, order], "left_semi")
+    if method != "rank":
+        raise ValueError("method must be 'rank' or 'join'")
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return (_valid(df, keys, order)
-            .withColumn("_rank", F.rank().over(w))
+    return (valid.withColumn("_rank", F.rank().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time",
                    payload: Sequence[str] = ("name",), once_by: Sequence[str] | None = None,
-                   out_order: str = "maxtime") -> DataFrame:
+                   out_order: str = "maxtime", method: str = "join") -> DataFrame:
     """Latest row(s) per key as ``keys + payload + [out_order]``.
 
     ``once_by`` names columns that identify one stored row (for example
@@ -44,7 +65,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "t
     copies are identical, so they win or lose together, and the
     de-duplication only runs over the winners, never over the whole input.
     """
-    winners = latest_rows(df, keys, order)
+    winners = latest_rows(df, keys, order, method)
     if once_by:
         winners = winners.dropDuplicates(list(once_by))
     return winners.select(*keys, *payload, F.col(order).alias(out_order))
