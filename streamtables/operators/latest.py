@@ -84,16 +84,21 @@ def max_per_key(df: DataFrame, keys: Sequence[str] = ("id",), column: str = "tim
 def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms: int = 45_000,
                    keys: Sequence[str] = ("id",), order: str = "time",
                    payload: Sequence[str] = ("name",), once_by: Sequence[str] | None = None,
-                   clock_is_millis: bool = False) -> DataFrame:
+                   clock_is_millis: bool = False, method: str = "join") -> DataFrame:
     """Latest row(s) per key in every sliding window, with ``window_end``.
 
     Windows end at multiples of ``slide_ms`` since the epoch; the one ending
     at E holds rows whose clock lies in [E - length, E). ``clock`` is a
     timestamp column (arrival) or, with ``clock_is_millis``, epoch
     milliseconds (event time). Each row is copied into its
-    ``length / slide`` windows inside the map stage; ``rank() = 1`` per
-    (window, key) is trimmed map-side, so one shuffle moves only local
-    winners, and hashing on (window, key) spreads a hot key over time.
+    ``length / slide`` windows inside the map stage.
+
+    ``join`` (default): maxima are taken per (slot, key) with a partial
+    aggregate on the rows themselves, spread to the windows each slot
+    belongs to and reduced per (window, key). That table is small, and the
+    copied rows are semi-joined to it on (window, key, time), broadcast at
+    run time or hash-joined with skew splitting. ``rank``: ``rank() = 1`` per
+    (window, key), trimmed map-side before one shuffle.
     """
     if length_ms % slide_ms:
         raise ValueError("the window length must be a multiple of the slide")
@@ -101,10 +106,23 @@ def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms:
     keys = list(keys)
     slot = (F.floor(F.col(clock) / slide_ms) if clock_is_millis
             else F.floor(F.unix_micros(F.col(clock)) / (slide_ms * 1000)))
-    expanded = (_valid(df, keys, order)
-                .withColumn("_end", F.explode(F.sequence(slot + 1, slot + n))))
-    w = Window.partitionBy("_end", *keys).orderBy(F.col(order).desc())
-    winners = expanded.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+    valid = _valid(df, keys, order).withColumn("_slot", slot)
+    if method == "join":
+        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+        per_slot = valid.groupBy("_slot", *keys).agg(F.max(order).alias(order))
+        maxima = (per_slot.select(F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + n))
+                                  .alias("_end"), *keys, order)
+                  .groupBy("_end", *keys).agg(F.max(order).alias(order)))
+        expanded = valid.withColumn("_end", F.explode(F.sequence(F.col("_slot") + 1,
+                                                                 F.col("_slot") + n)))
+        winners = expanded.join(maxima, ["_end", *keys, order], "left_semi")
+    elif method == "rank":
+        expanded = valid.withColumn("_end", F.explode(F.sequence(F.col("_slot") + 1,
+                                                                 F.col("_slot") + n)))
+        w = Window.partitionBy("_end", *keys).orderBy(F.col(order).desc())
+        winners = expanded.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+    else:
+        raise ValueError("method must be 'rank' or 'join'")
     if once_by:
         winners = winners.dropDuplicates(["_end", *once_by])
     return winners.select(F.timestamp_millis(F.col("_end") * slide_ms).alias("window_end"),
