@@ -185,8 +185,10 @@ def test_heartbeat_empties_the_table_when_traffic_stops(spark):
     os.makedirs(landing)
     table = fresh_name("live")
     stream = heartbeat(spark, read_envelope_stream(spark, f"{landing}/*"), rows_per_second=1)
+    # Read while the job writes: the table is published atomically, per slide.
     query, _ = start_windowed_snapshot(stream, table, work, length="6 seconds",
-                                       slide="2 seconds", processing_time="1 second")
+                                       slide="2 seconds", processing_time="1 second",
+                                       atomic=True)
     started = time.time()
     while query.lastProgress is None and time.time() < started + 60:
         time.sleep(0.5)
