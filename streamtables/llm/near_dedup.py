@@ -6,10 +6,11 @@ each minimum, packed into four longs, then give a similarity estimate by bit
 counts, corrected for chance collisions. What the estimate leaves is compared
 on the full sets, so every link returned is exact.
 
-Within a band's bucket, members are first compared with its smallest and its
-largest id only. Once those links are joined into components, members of one
-bucket that are still in different components are compared with each other, so
-a large group costs few comparisons and no link between two groups is left out.
+Within a band's bucket, members are first compared with one central member
+only. Once those links are joined into components, members of one bucket that
+are still in different components are compared with each other inside the join
+that brings them together. Pairs are never written out unless they are links,
+and no link between two components is left out.
 A pair at the similarity asked for (0.8) misses all 32 bands with a probability
 below 1e-7; there is no cap on buckets, partners or candidates.
 """
@@ -29,7 +30,7 @@ from streamtables.llm.words import mix, word_hashes
 
 HASHES, ROWS = 128, 4  # minima per set, minima per band
 PACKED = [f"bits{i}" for i in range(2 * HASHES // 64)]
-SLACK = 0.3  # the estimate may lie this far below the threshold; over six standard errors
+SLACK = 0.25  # the estimate may lie this far below the threshold: six standard errors
 EVEN_BITS = 0x5555555555555555
 _draw = np.random.Generator(np.random.PCG64(77))
 _FACTORS = _draw.integers(1, 2**63, (HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +93,7 @@ def _sets(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Record
         for batch in slices(batches):
             sets = [s.astype(np.int64) for s in
                     shingle_sets(batch.column("text").to_pylist(), width)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+            yield pa.record_batch([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))],
                                   ["node", "shingles"])
 
     return run
@@ -113,17 +114,20 @@ def _likely(a: str, b: str, percent: int) -> Column:
     return sizes & (_estimate(a, b) >= percent / 100 - SLACK)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Those pairs (a, b) whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(texts_of(docs).join(wanted, "doc_id", "left_semi")
-                 .mapInArrow(_sets(width), "node long, shingles array<long>"))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent)
-            .select("a", "b"))
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two full sets are similar enough."""
+    both = F.size(F.array_intersect(a, b))
+    return both * 100 >= (F.size(a) + F.size(b) - both) * percent
+
+
+def _leaders(crowded: DataFrame) -> DataFrame:
+    """For each bucket, the member that shares the most buckets with other nodes.
+
+    Such a member is near the middle of its group, so most others link to it.
+    """
+    weights = crowded.groupBy("node").agg(F.sum("members").alias("weight"))
+    return (crowded.select("band", "node").join(weights, "node")
+            .groupBy("band").agg(F.max_by("node", "weight").alias("leader")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -147,35 +151,35 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     nodes = saved(nodes.dropDuplicates(["node"]))
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    ends = (banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-            .where("low < high"))
-    crowded = saved(banded.join(ends, "band"))
-    small = nodes.drop("bands")
-    pairs = (crowded.select("node", F.explode(F.array("low", "high")).alias("end"))
-             .where("node <> end")
-             .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
-             .distinct())
-    pairs = saved(pairs.join(small.alias("x"), F.col("a") == F.col("x.node"))
-                  .join(small.alias("y"), F.col("b") == F.col("y.node"))
-                  .where(_likely("x", "y", percent)).select("a", "b"))
-    links = saved(_confirmed(pairs, docs, percent, width))
-    groups = components(links)
+    sizes = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = saved(banded.join(sizes, "band"))
+    pairs = (crowded.join(_leaders(crowded), "band").where("node <> leader")
+             .select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct())
+    sets = saved(texts_of(docs).withColumnRenamed("doc_id", "node")
+                 .join(crowded.select("node").distinct(), "node", "left_semi")
+                 .mapInArrow(_sets(width), "node long, shingles array<long>")
+                 .join(nodes, "node"))
+    links = saved(pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
+                  .join(sets.alias("y"), F.col("b") == F.col("y.node"))
+                  .where(_likely("x", "y", percent) & _alike("x.shingles", "y.shingles", percent))
+                  .select("a", "b"))
+    groups = saved(components(links))
 
     labelled = crowded.select("band", "node").join(groups, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"),
                                          F.max("component").alias("high")).where("low < high")
-    members = saved(labelled.join(split.select("band"), "band", "left_semi").join(small, "node"))
+    members = labelled.join(split.select("band"), "band", "left_semi").join(sets, "node")
     x, y = members.alias("x"), members.alias("y")
-    across = (x.join(y, (F.col("x.band") == F.col("y.band"))
-                     & (F.col("x.component") < F.col("y.component"))
-                     & _likely("x", "y", percent))
-              .select(F.least("x.node", "y.node").alias("a"),
-                      F.greatest("x.node", "y.node").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
-    across = saved(across)
+    across = saved(x.join(y, (F.col("x.band") == F.col("y.band"))
+                          & (F.col("x.component") < F.col("y.component"))
+                          & _likely("x", "y", percent)
+                          # Compare a pair in one of the buckets it shares, not in all.
+                          & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band"))
+                          & _alike("x.shingles", "y.shingles", percent))
+                   .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     if not across.isEmpty():
-        groups = components(links.unionAll(_confirmed(across, docs, percent, width)))
+        groups = components(links.unionAll(across))
 
     found = first.join(groups, "node").select(*same_set, "component")
     joined = signed.select("doc_id", *same_set).join(

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import exact_dedup, language, near_dedup, packing, quality
+from streamtables.llm import (exact_dedup, language, language_model, line_dedup, near_dedup,
+                              packing, quality, segmentation, token_files, vector_search)
 from streamtables.llm.batches import id_remainder
 
 
@@ -62,3 +63,44 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, docs.count()).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long lines that five or more documents share."""
+    found = line_dedup.drop_repeated_lines(_documents(spark, folder))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token files and read back from them."""
+    files = token_files.write_token_files(_documents(spark, folder),
+                                          tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth one."""
+    usable = F.col("embedding").isNotNull() & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (spark.read.parquet(f"{folder}/embeddings.parquet").where(usable)
+               .select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(
+                   "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector")))
+    return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six sevenths of them."""
+    held_out = id_remainder(7) == 2
+    found = language_model.score_texts(_documents(spark, folder), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Subword pieces of every document, and the digest of the text they decode to."""
+    docs, model = _documents(spark, folder), tokenizer_file("piece_bpe_32k.model")
+    decoded = segmentation.decode_documents(segmentation.encode_documents(docs, model), model)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
+        F.sha2("text", 256).alias("decoded_sha256"))

@@ -15,6 +15,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(
     1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(WHITE)] = False
 
@@ -37,7 +38,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _hash_buffer(buffer: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of the words of a buffer that white space surrounds."""
+    """Hashes, starts and last two bytes of the words of a buffer that white space surrounds."""
     global _up, _down
     data = np.frombuffer(buffer, np.uint8)
     if len(data) > len(_up):  # one word longer than a piece
@@ -46,7 +47,8 @@ def _hash_buffer(buffer: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     sums = np.cumsum(_VALUES[data] * _down[:len(data)], dtype=np.uint64)
-    return mix((sums[ends - 1] - sums[starts - 1]) * _up[starts]), starts, ends
+    last = _LOWER[data[ends - 2]].astype(np.int64) << 8 | _LOWER[data[ends - 1]]
+    return mix((sums[ends - 1] - sums[starts - 1]) * _up[starts]), starts, last
 
 
 def _cut(text: bytes) -> list[bytes]:
@@ -69,7 +71,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     The second array has one entry more than ``texts``: the words of text i are
     ``hashes[begin[i]:begin[i + 1]]``.
     """
+    return words_and_endings(texts)[:2]
+
+
+def words_and_endings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, and the last two bytes of every word as one number."""
     found, counts = [np.empty(0, np.uint64)], np.zeros(len(texts) + 1, np.int64)
+    endings = [np.empty(0, np.int64)]
     group: list[bytes] = []
     owners: list[int] = []
     held = 0
@@ -77,10 +85,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     def flush() -> None:
         nonlocal held
         if group:
-            hashes, starts, _ = _hash_buffer(b"\n" + b"\n".join(group) + b"\n")
+            hashes, starts, last = _hash_buffer(b"\n" + b"\n".join(group) + b"\n")
             begin = np.cumsum([0] + [len(x) + 1 for x in group])
             np.add.at(counts, np.array(owners) + 1, np.diff(np.searchsorted(starts, begin + 1)))
             found.append(hashes)
+            endings.append(last)
         group.clear()
         owners.clear()
         held = 0
@@ -93,4 +102,4 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             owners.append(i)
             held += len(piece) + 1
     flush()
-    return np.concatenate(found), np.cumsum(counts)
+    return np.concatenate(found), np.cumsum(counts), np.concatenate(endings)
