@@ -222,7 +222,7 @@ def encode(model: PieceTrie, texts: list[str]) -> list[bytes]:
     if len(model.known) > REMEMBERED:
         model.known.clear()
     cuts = [[] if not t else WORD_SPACE.split(t) if model.spaces_lead else [t] for t in texts]
-    fresh = list(set().union(*cuts).difference(model.known))
+    fresh = sorted(set().union(*cuts).difference(model.known), key=len)  # rows of like width
     held = 0
     group: list[str] = []
     for word in [*fresh, None]:
