@@ -24,7 +24,7 @@ from streamtables.llm.batches import saved, shuffle_partitions, slices
 from streamtables.llm.tokens import encoder
 from streamtables.session import fresh_dir
 
-FILE_TOKENS = 4 << 20
+FILE_TOKENS = 2 << 20
 MAGIC = b"WVLT0001"
 
 
@@ -37,6 +37,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, planes = [], []
+        if ids.max(initial=1) < 1 << 16:
+            ids = ids.astype(np.uint16)
         for plane in reversed(range(int(ids.max(initial=1)).bit_length())):
             bits = (ids >> plane & 1).astype(bool)
             packed = np.packbits(bits, bitorder="little")
@@ -178,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     files = saved(rows.repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
                   .mapInArrow(_write(folder, tokenizer, end_id),
                               "first_id long, last_id long, tokens long, file string"))
-    # One row per file of some four million ids, so this window stays small.
+    # One row per file of some two million ids, so this window stays small.
     earlier = Window.orderBy(F.col("first_id").asc_nulls_first(), F.col("last_id").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
