@@ -180,7 +180,12 @@ def solve(model: PieceTrie, texts: list[str]) -> list[np.ndarray]:
     whole = np.concatenate([np.empty(0, np.int64), *chars])
     begins, stops, owners, offset = [], [], [], 0
     for i, own in enumerate(chars):
-        if len(own):
+        if 0 < len(own) <= CHUNK:
+            begins.append(offset)
+            stops.append(offset + len(own))
+            owners.append(i)
+            offset += len(own)
+        elif len(own):
             ends = cut(own, model.spaces_lead)
             starts, shift = [0, *ends[:-1]], [0] * len(ends)
             safe = [model.spaces_lead and e < len(own) and own[e] == ord(SPACE) and own[e - 1] != ord(SPACE)
