@@ -46,6 +46,18 @@ def is_blank(text: Column) -> Column:
     return text.rlike(BLANK)
 
 
+STRICT = {"allowSingleQuotes": "false"}
+# Epoch seconds of the years 1 to 9999, which a timestamp can hold.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
+def one_json_value(text: Column) -> Column:
+    """The text if it is one JSON value with nothing after it, else the JSON text ``null``."""
+    closed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), "end int", STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone & (closed.getField("end") == 1), text).otherwise("null")
+
+
 def payload_elements(text: Column) -> Column:
     """The JSON texts a payload holds: the elements of a top-level array, or itself.
 
@@ -53,10 +65,16 @@ def payload_elements(text: Column) -> Column:
     becomes its own all-null record instead of nulling the whole array.
     Blank and null payloads give an empty list.
     """
-    as_array = F.from_json(text, T.ArrayType(T.StringType()))
+    whole = one_json_value(text)
+    elements = F.from_json(whole, T.ArrayType(T.StringType()), STRICT)
+    # A string element may hold the text of an object without being one.
+    objects = F.transform(F.from_json(whole, "array<variant>", STRICT),
+                          lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    as_array = F.coalesce(F.zip_with(elements, objects, lambda e, is_object: F.when(
+        is_object, e).otherwise("null")), elements)
     looks_like_array = text.rlike(r"^\s*\[")
     return (F.when(text.isNull() | is_blank(text), F.array().cast("array<string>"))
-            .otherwise(F.coalesce(F.when(looks_like_array, as_array), F.array(text))))
+            .otherwise(F.coalesce(F.when(looks_like_array, as_array), F.array(whole))))
 
 
 def parsed_elements(text: Column, schema=None) -> Column:
@@ -67,7 +85,7 @@ def parsed_elements(text: Column, schema=None) -> Column:
     it into one parse per field.
     """
     schema = schema if schema is not None else RECORD_SCHEMA
-    return F.transform(payload_elements(text), lambda e: F.from_json(e, schema))
+    return F.transform(payload_elements(text), lambda e: F.from_json(e, schema, STRICT))
 
 
 def _fields_or_nulls(parsed: Column, schema: T.StructType) -> list[Column]:
@@ -97,7 +115,7 @@ def json_records_with_validity(df: DataFrame, column: str | Column,
     """``json_records`` plus ``is_object``: whether the element is a JSON object."""
     text = F.col(column) if isinstance(column, str) else column
     checked = F.transform(payload_elements(text), lambda e: F.struct(
-        F.from_json(e, RECORD_SCHEMA).alias("r"),
+        F.from_json(e, RECORD_SCHEMA, STRICT).alias("r"),
         F.json_object_keys(e).isNotNull().alias("is_object")))
     exploded = df.select(*keep, F.posexplode(checked).alias("item", "_rec"))
     return exploded.select(*keep, F.col("item").cast("int").alias("item"),
@@ -115,6 +133,7 @@ def envelope_records(envelopes: DataFrame, keep: list[str] | None = None,
 
 def iso_instant(text: Column) -> Column:
     """ISO-8601 text as a timestamp; no zone means UTC; anything else null."""
+    text = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")  # timestamps hold microseconds
     utc = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(
         F.regexp_replace(utc, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
@@ -127,11 +146,13 @@ def parse_timestamp_form(text: Column) -> Column:
     ``time`` is ISO-8601 text read as that instant, or a JSON integer read as
     epoch seconds; decimals, other text and null give null.
     """
-    parsed = F.transform(F.array(text), lambda t: F.from_json(t, _VARIANT_TIME_SCHEMA))[0]
+    parsed = F.transform(F.array(one_json_value(text)),
+                         lambda t: F.from_json(t, _VARIANT_TIME_SCHEMA, STRICT))[0]
     raw_time = parsed.getField("time")
     kind = F.schema_of_variant(raw_time)
-    time = (F.when(kind == "BIGINT",
-                   F.timestamp_seconds(F.try_variant_get(raw_time, "$", "bigint")))
+    seconds = F.try_variant_get(raw_time, "$", "bigint")
+    time = (F.when(kind == "BIGINT", F.timestamp_seconds(
+                F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)))
             .when(kind == "STRING",
                   iso_instant(F.try_variant_get(raw_time, "$", "string"))))
     return F.struct(parsed.getField("id").alias("id"), parsed.getField("name").alias("name"),

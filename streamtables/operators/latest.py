@@ -5,29 +5,22 @@ time, other payload) and exact duplicates all survive, which is why it is a
 ``rank() = 1`` filter and not ``dropDuplicates``/``max_by``. Rows with a null
 key or a null time never win.
 
-Two plan shapes are offered:
-
-* ``join`` (the default for whole-history latest rows): per-key maxima are a
-  partial aggregate, and the rows are equi-joined to them on (key, time).
-  With few keys the maxima are broadcast at run time and every row is
-  filtered where it is read. With many keys the join hashes on (key, time),
-  and adaptive skew-join splitting breaks up a (key, time) that holds a flood
-  of identical copies. No task ever has to emit a hot key's winners alone.
-  The input is persisted so it is read and parsed once.
-* ``rank``: ``rank() = 1`` lets Spark insert a partial ``WindowGroupLimit``
-  before the shuffle, so each map task ships only its local winners. A
-  key that holds a third of all rows costs one local sort, not a third of
-  the shuffle, but all of one key's tied winners meet in one task.
+Spark trims such a filter with a partial ``WindowGroupLimit`` before the
+shuffle, so each map task ships only its local winners and a key that holds a
+third of all rows costs one local sort, not a third of the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Epoch milliseconds of the first moment of year 1 and the last of year 9999, less a day.
+TIMESTAMP_MILLIS = (-62_135_510_400_000, 253_402_214_399_999)
+
+
 def _valid(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     cond = F.col(order).isNotNull()
     for k in keys:
@@ -35,20 +28,10 @@ def _valid(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.where(cond)
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time",
-                method: str = "rank") -> DataFrame:
-    """Every row whose ``order`` equals the largest of its key; all columns kept.
-
-    ``method`` is ``rank`` or ``join`` (see the module notes).
-    """
+def latest_rows(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time") -> DataFrame:
+    """Every row whose ``order`` equals the largest of its key; all columns kept."""
     keys = list(keys)
     valid = _valid(df, keys, order)
-    if method == "join":
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        maxima = valid.groupBy(*keys).agg(F.max(order).alias(order))
-        return valid.join(maxima, [*keys, order], "left_semi")
-    if method != "rank":
-        raise ValueError("method must be 'rank' or 'join'")
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
     return (valid.withColumn("_rank", F.rank().over(w))
             .where(F.col("_rank") == 1)
@@ -57,7 +40,7 @@ def latest_rows(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "time",
                    payload: Sequence[str] = ("name",), once_by: Sequence[str] | None = None,
-                   out_order: str = "maxtime", method: str = "join") -> DataFrame:
+                   out_order: str = "maxtime") -> DataFrame:
     """Latest row(s) per key as ``keys + payload + [out_order]``.
 
     ``once_by`` names columns that identify one stored row (for example
@@ -65,7 +48,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "t
     copies are identical, so they win or lose together, and the
     de-duplication only runs over the winners, never over the whole input.
     """
-    winners = latest_rows(df, keys, order, method)
+    winners = latest_rows(df, keys, order)
     if once_by:
         winners = winners.dropDuplicates(list(once_by))
     return winners.select(*keys, *payload, F.col(order).alias(out_order))
@@ -84,7 +67,7 @@ def max_per_key(df: DataFrame, keys: Sequence[str] = ("id",), column: str = "tim
 def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms: int = 45_000,
                    keys: Sequence[str] = ("id",), order: str = "time",
                    payload: Sequence[str] = ("name",), once_by: Sequence[str] | None = None,
-                   clock_is_millis: bool = False, method: str = "join") -> DataFrame:
+                   clock_is_millis: bool = False) -> DataFrame:
     """Latest row(s) per key in every sliding window, with ``window_end``.
 
     Windows end at multiples of ``slide_ms`` since the epoch; the one ending
@@ -93,36 +76,23 @@ def sliding_latest(df: DataFrame, clock: str, slide_ms: int = 15_000, length_ms:
     milliseconds (event time). Each row is copied into its
     ``length / slide`` windows inside the map stage.
 
-    ``join`` (default): maxima are taken per (slot, key) with a partial
-    aggregate on the rows themselves, spread to the windows each slot
-    belongs to and reduced per (window, key). That table is small, and the
-    copied rows are semi-joined to it on (window, key, time), broadcast at
-    run time or hash-joined with skew splitting. ``rank``: ``rank() = 1`` per
-    (window, key), trimmed map-side before one shuffle.
+    ``rank() = 1`` per (window, key) is trimmed before the one shuffle. Event
+    times outside the years 1 to 9999 lie in no window that a timestamp can name.
     """
     if length_ms % slide_ms:
         raise ValueError("the window length must be a multiple of the slide")
     n = length_ms // slide_ms
     keys = list(keys)
-    slot = (F.floor(F.col(clock) / slide_ms) if clock_is_millis
-            else F.floor(F.unix_micros(F.col(clock)) / (slide_ms * 1000)))
-    valid = _valid(df, keys, order).withColumn("_slot", slot)
-    if method == "join":
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-        per_slot = valid.groupBy("_slot", *keys).agg(F.max(order).alias(order))
-        maxima = (per_slot.select(F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + n))
-                                  .alias("_end"), *keys, order)
-                  .groupBy("_end", *keys).agg(F.max(order).alias(order)))
-        expanded = valid.withColumn("_end", F.explode(F.sequence(F.col("_slot") + 1,
-                                                                 F.col("_slot") + n)))
-        winners = expanded.join(maxima, ["_end", *keys, order], "left_semi")
-    elif method == "rank":
-        expanded = valid.withColumn("_end", F.explode(F.sequence(F.col("_slot") + 1,
-                                                                 F.col("_slot") + n)))
-        w = Window.partitionBy("_end", *keys).orderBy(F.col(order).desc())
-        winners = expanded.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+    valid = _valid(df, keys, order)
+    if clock_is_millis:
+        valid = valid.where(F.col(clock).between(*TIMESTAMP_MILLIS))
+        slot = F.floor(F.col(clock) / slide_ms)
     else:
-        raise ValueError("method must be 'rank' or 'join'")
+        slot = F.floor(F.unix_micros(F.col(clock)) / (slide_ms * 1000))
+    expanded = valid.withColumn("_slot", slot).withColumn(
+        "_end", F.explode(F.sequence(F.col("_slot") + 1, F.col("_slot") + n)))
+    w = Window.partitionBy("_end", *keys).orderBy(F.col(order).desc())
+    winners = expanded.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
     if once_by:
         winners = winners.dropDuplicates(["_end", *once_by])
     return winners.select(F.timestamp_millis(F.col("_end") * slide_ms).alias("window_end"),

@@ -96,9 +96,15 @@ def key_id_mismatch(records: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "key", "id"))
 
 
+def arrival_lag_ms() -> Column:
+    """Arrival less event time in ms; beyond 64 bits, the nearest 64-bit integer."""
+    return F.coalesce(F.try_subtract(epoch_millis("timestamp"), F.col("time")),
+                      F.when(F.col("time") < 0, F.lit(2**63 - 1)).when(F.col("time") > 0, F.lit(-2**63)))
+
+
 def late_update_report(records: DataFrame, late_ms: int = 5000) -> DataFrame:
     """Per id: valid records, late ones (lag above ``late_ms``), future ones, max lag."""
-    lag = epoch_millis("timestamp") - F.col("time")
+    lag = arrival_lag_ms()
     return (valid_records(records).select("id", lag.alias("lag_ms"))
             .groupBy("id")
             .agg(F.count(F.lit(1)).alias("records"),

@@ -48,16 +48,16 @@ def update_records(spark: SparkSession, folder: str, once: bool = True,
                    with_key: bool = False) -> DataFrame:
     """Records of profile_updates: partition, offset, timestamp, item, id, name, time.
 
-    With ``once``, rows stored twice are collapsed before parsing by
-    ``stored_messages``, which shuffles only the narrow keys of copied
-    messages, and each message is parsed once.
+    With ``once``, rows stored twice are collapsed after parsing, so records
+    are shuffled and payloads are not.
     """
-    msgs = topic_messages(spark, folder, UPDATES, once)
+    msgs = topic_messages(spark, folder, UPDATES, once=False)
     keep = ["partition", "offset", "timestamp"]
     if with_key:
         msgs = msgs.withColumn("key_text", utf8_text("key"))
         keep.append("key_text")
-    return envelope_records(msgs, keep=keep)
+    records = envelope_records(msgs, keep=keep)
+    return records.dropDuplicates(RECORD_ID) if once else records
 
 
 # -- reading and decoding ---------------------------------------------------
@@ -304,7 +304,7 @@ def arrival_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_0
     """Approximate p50/p90/p99 of arrival lag per arrival hour (rank error 1/accuracy)."""
     from streamtables.sources.envelopes import hour_of
     recs = quality.valid_records(update_records(spark, folder))
-    lag = F.unix_millis("timestamp") - F.col("time")
+    lag = quality.arrival_lag_ms()
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return (recs.groupBy(hour_of("timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))

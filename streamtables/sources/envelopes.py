@@ -9,6 +9,7 @@ one message; ``stored_messages`` keeps one of each.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,39 +105,28 @@ def on_topics(envelopes: DataFrame, topics: str | Sequence[str]) -> DataFrame:
 def stored_messages(envelopes: DataFrame, key: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """One row per stored message: rows stored twice are all-column copies.
 
-    Copies are a small share of the log, so the whole log is not shuffled
-    with its payloads to find them. The keys that occur more than once are
-    counted on a narrow scan of the key columns; rows with a unique key pass
-    through an anti-join (broadcast at run time when the copied keys are
-    few), and only the copied rows are de-duplicated.
+    One shuffle by message key. Select only the columns needed before, so that
+    payloads travel only where the result has them. On a stream the keys seen are
+    remembered without a watermark, so a message that arrives late still counts.
     """
-    key = list(key)
-    copied = (envelopes.select(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(*key))
-    unique = envelopes.join(copied, key, "left_anti")
-    once = envelopes.join(copied, key, "left_semi").dropDuplicates(key)
-    return unique.unionByName(once).select(*envelopes.columns)
+    return envelopes.dropDuplicates(list(key))
 
 
 def topic_read(envelopes: DataFrame, topics: str | Sequence[str] = "profile_updates",
-               start: str = "earliest", delay: str = "1 hour") -> DataFrame:
+               start: str = "earliest") -> DataFrame:
     """Subscribe to topics: every stored message of those topics, once.
 
     ``start="latest"`` on a finished log gives no rows, as a consumer that
     joins at the end of the log sees nothing until new messages arrive. On a
-    stream, copies are dropped under a watermark of ``delay`` on arrival
-    time (copies share their arrival timestamp), which keeps the state
-    bounded.
+    stream it gives the messages that arrive after this call.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
-    picked = on_topics(envelopes, topics)
+    picked = on_topics(envelopes, topics).select(*ENVELOPE_COLUMNS)
     if start == "latest":
-        picked = picked.where(F.lit(False))
-    if picked.isStreaming:
-        return (picked.select(*ENVELOPE_COLUMNS).withWatermark("timestamp", delay)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
-    return stored_messages(picked.select(*ENVELOPE_COLUMNS))
+        now = datetime.now(timezone.utc)
+        picked = picked.where(F.col("timestamp") > F.lit(now) if picked.isStreaming else F.lit(False))
+    return stored_messages(picked)
 
 
 def utf8_text(column: str | Column) -> Column:

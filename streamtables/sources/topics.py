@@ -8,6 +8,7 @@ would, and offsets stay null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ def as_message(key: Column | str | None, value: Column) -> list[Column]:
     return [key_col.alias("key"), value.cast("binary").alias("value")]
 
 
+def _next_offset(messages: DataFrame, path: str) -> int:
+    """An offset beyond all that the topic folder holds; 0 for a new topic."""
+    try:
+        stored = messages.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(path)
+    except AnalysisException:
+        return 0
+    last = stored.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish(messages: DataFrame, topic: str, transport: dict, partitions: int = 8) -> None:
     """Write (key, value) rows to ``topic``; every replica acknowledges each write.
 
@@ -41,7 +52,8 @@ def publish(messages: DataFrame, topic: str, transport: dict, partitions: int =
         F.pmod(F.xxhash64("key"), F.lit(partitions))).cast("int")
     envelopes = messages.select(
         "key", "value", F.lit(topic).alias("topic"), partition.alias("partition"),
-        F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+        (F.monotonically_increasing_id() + _next_offset(messages, f"{folder}/{topic}")).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     envelopes.select(*ENVELOPE_COLUMNS).write.mode("append").parquet(f"{folder}/{topic}")
 

@@ -128,3 +128,24 @@ def test_struct_flatten_and_preview(spark):
     assert struct_flatten(df, "s").columns == ["k", "x", "y"]
     assert [r.k for r in preview(df, 2, ["k"]).collect()] == [1, 2]
     assert preview(df, 5).count() == 3
+
+
+def test_only_whole_valid_objects_are_records(spark):
+    """Made-up payloads, most of them no valid JSON object."""
+    good = '{"id":1,"name":"a","time":5}'
+    texts = [good, f" {good}\n", f"{good} garbage", f"{good}{good}", good + "}", good.replace('"', "'"),
+             f"{good},2", "[" + good + ', "{\\"id\\":1}", 7, null]', '{"id":1']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, message string")
+    got = {}
+    for r in json_records(df, "message", ["n"]).collect():
+        got.setdefault(r.n, []).append(r.id)
+    assert got == {0: [1], 1: [1], **{i: [None] for i in range(2, 7)}, 7: [1, None, None, None], 8: [None]}
+
+
+def test_times_beyond_timestamps_and_long_fractions(spark):
+    texts = ['{"id":1,"time":1793599200000000}', '{"id":2,"time":-9223372036854775808}',
+             '{"id":3,"time":"2026-11-02T06:00:00.123456789012Z"}']
+    df = spark.createDataFrame([(t,) for t in texts], "message string")
+    rows = df.select(parse_timestamp_form(F.col("message")).alias("p")).select(
+        "p.id", F.unix_micros("p.time").alias("t")).collect()
+    assert [(r.id, r.t) for r in rows] == [(1, None), (2, None), (3, 1793599200123456)]

@@ -128,16 +128,3 @@ def test_rank_form_equals_the_self_join_form(spark, rows):
     joined = sql_over_views(spark, LATEST_BY_SELF_JOIN, records=df)
     assert Counter(tuple(r) for r in joined.collect()) == Counter(
         tuple(r) for r in latest_per_key(df).collect())
-
-
-@settings(max_examples=10, deadline=None)
-@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)),
-                               st.sampled_from(["a", "b"]),
-                               st.one_of(st.none(), st.integers(0, 4)),
-                               st.integers(0, 120_000)), max_size=40))
-def test_sliding_join_form_equals_rank_form(spark, rows):
-    df = spark.createDataFrame(rows, "id int, name string, time long, arrival_ms long") \
-        .withColumn("arrival", F.timestamp_millis("arrival_ms"))
-    by_join = sliding_latest(df, "arrival", method="join").collect()
-    by_rank = sliding_latest(df, "arrival", method="rank").collect()
-    assert Counter(tuple(r) for r in by_join) == Counter(tuple(r) for r in by_rank)

@@ -58,16 +58,8 @@ def test_hot_key_latest_and_ordered_scans_match_brute_force(spark):
 
 def test_rank_form_trims_before_the_shuffle(spark):
     _, df = skewed_records(spark, n=300)
-    plan = latest_per_key(df.where(F.col("id") > 0), method="rank") \
+    plan = latest_per_key(df.where(F.col("id") > 0)) \
         ._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
     exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line)
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
-
-
-def test_join_form_joins_on_key_and_time_not_key_alone(spark):
-    _, df = skewed_records(spark, n=300)
-    result = latest_per_key(df)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join [" in line]
-    assert joins and all("time" in line.split("], [")[0] for line in joins)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.session import fresh_name
-from streamtables.sources.envelopes import ENVELOPE_SCHEMA, read_envelope_stream
+from streamtables.sources.envelopes import (ENVELOPE_SCHEMA, read_envelope_stream, stored_messages,
+                                            topic_read)
 from streamtables.streaming import running
 from streamtables.streaming.snapshot import start_windowed_snapshot
 
@@ -102,7 +103,7 @@ def test_running_max_emits_touched_groups_and_final_state_equals_batch(spark):
     for i, rows in enumerate(batches):
         write_file(spark, landing, f"batch-{i}", rows)
     stream = read_envelope_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-    rows = running.timestamp_form_stream(running.once_per_message(stream))
+    rows = running.timestamp_form_stream(stored_messages(stream))
     log = running.UpdateLog(spark, f"{scratch}/log")
     query = running.start_running(running.running_max_per_key(rows), log,
                                   f"{scratch}/checkpoint", available_now=True)
@@ -119,7 +120,7 @@ def test_running_max_emits_touched_groups_and_final_state_equals_batch(spark):
 
     counts = running.UpdateLog(spark, f"{scratch}/counts")
     stream = read_envelope_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-    rows = running.timestamp_form_stream(running.once_per_message(stream))
+    rows = running.timestamp_form_stream(stored_messages(stream))
     query = running.start_running(running.running_record_count(rows), counts,
                                   f"{scratch}/checkpoint-counts", available_now=True)
     query.awaitTermination()
@@ -226,3 +227,39 @@ def test_versioned_latest_rewrites_only_the_buckets_a_batch_touches(spark):
     assert len(changed) == 1
     rows = {r.id: r.name for r in job.read().collect()}
     assert len(rows) == 40 and rows[7] == "m"
+
+
+def test_messages_of_a_partition_hours_behind_still_count(spark):
+    """Three files, the last from a partition three hours behind the others."""
+    scratch = tempfile.mkdtemp(prefix="late-")
+    start = dt.datetime(2026, 11, 2, 9, tzinfo=dt.timezone.utc)
+    for i, (partition, hours) in enumerate([(0, 0), (0, 0), (1, -3)]):
+        rows = [(None, b'{"id":1,"name":"a","time":5}', "profile_events", partition, 10 * i + n,
+                 start + dt.timedelta(hours=hours, seconds=i), 0) for n in (1, 2, 2)]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    stream = read_envelope_stream(spark, f"{scratch}/in/*", max_files_per_trigger=1)
+    counts = running.UpdateLog(spark, f"{scratch}/counts")
+    rows = running.timestamp_form_stream(topic_read(stream, "profile_events"))
+    running.start_running(running.running_record_count(rows), counts, f"{scratch}/checkpoint",
+                          available_now=True).awaitTermination()
+    assert [r["count"] for r in counts.final_state(["time", "id", "name"], ["count"]).collect()] == [6]
+
+
+def test_published_messages_stream_back_in_full(spark):
+    from streamtables.sources.topics import publish
+
+    folder = tempfile.mkdtemp(prefix="published-")
+    for _ in range(2):
+        messages = spark.range(25).select(F.lit("k").cast("binary").alias("key"),
+                                          F.col("id").cast("string").cast("binary").alias("value"))
+        publish(messages, "out", {"folder": folder})
+    stream = topic_read(read_envelope_stream(spark, f"{folder}/out"), "out")
+    query = (stream.writeStream.format("parquet").option("path", f"{folder}/back")
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{folder}/back").count() == 50
+
+
+def test_update_log_without_batches_is_empty(spark):
+    log = running.UpdateLog(spark, tempfile.mkdtemp(prefix="log-") + "/none", spark.range(1).schema)
+    assert log.read().columns == ["id", "batch_id"] and log.final_state(["id"], ["id"]).count() == 0
