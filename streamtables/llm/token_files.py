@@ -155,7 +155,7 @@ def _write(folder: str, tokenizer: str, end_id: int) -> Callable[
                 [("first_id", pa.int64()), ("last_id", pa.int64()), ("tokens", pa.int64()),
                  ("file", pa.string())]))
 
-        for batch in slices(batches):
+        for batch in slices(batches, limit=1 << 20):
             doc_ids += batch.column("doc_id").to_pylist()
             found += [ids + end for ids in encode(batch.column("text").to_pylist())]
             if sum(map(len, found)) >= 4 * FILE_TOKENS:

@@ -15,7 +15,7 @@ import re
 from array import array
 
 # Distinct words remembered by one Python worker, about 230 bytes each.
-REMEMBERED = 350_000
+REMEMBERED = 200_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"[{_LETTERS}\t\n\r !-~]*")
 # The patterns of the two kinds of file, for the characters above: words with
