@@ -197,10 +197,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for uri, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
                 doc_ids, sizes, matrix = read_file(uri)
                 ends = np.cumsum(sizes, dtype=np.int64)
-                data = memoryview(matrix.ids().tobytes())
+                data = matrix.ids().tobytes()
                 for at in range(0, len(sizes), 1000):
                     part = slice(at, at + 1000)
                     begin = ends[part] - np.array(sizes[part])
+                    # Copies, not memoryviews: pyarrow never releases a view it was given,
+                    # so each would keep the whole file's ids in the worker.
                     yield pa.record_batch(
                         [pa.array(doc_ids[part], pa.int64()), pa.array(start + begin),
                          pa.array(sizes[part], pa.int64()),
