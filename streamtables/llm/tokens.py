@@ -15,7 +15,7 @@ import re
 from array import array
 
 # Distinct words remembered by one Python worker, about 230 bytes each.
-REMEMBERED = 200_000
+REMEMBERED = 350_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile(f"[{_LETTERS}\t\n\r !-~]*")
 # The patterns of the two kinds of file, for the characters above: words with
@@ -32,6 +32,21 @@ def _byte_names() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(hidden)}
 
 
+class KnownWords(dict):
+    """Ids of words as bytes; a word asked for the first time is encoded and kept."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenize, self.names = tokenizer.model.tokenize, _byte_names()
+
+    def __missing__(self, word: str) -> bytes:
+        written = word
+        if not (word.isascii() and word.isalpha()):
+            written = word.encode().decode("latin-1").translate(self.names)
+        ids = self[word] = array("I", [token.id for token in self.tokenize(written)]).tobytes()
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -47,13 +62,7 @@ class WordEncoder:
         self.lower = "Lowercase" in json.dumps(steps["normalizer"])
         self.words = (_WITHOUT_SPACE if "Removed" in json.dumps(steps["pre_tokenizer"])
                       else _WITH_SPACE).findall
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        names, encode = _byte_names(), self.tokenizer.model.tokenize
-        for word in words:
-            written = word.encode().decode("latin-1").translate(names)
-            self.known[word] = array("I", [token.id for token in encode(written)]).tobytes()
+        self.known = KnownWords(self.tokenizer)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -61,12 +70,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        cut = [self.words(text.lower() if self.lower else text) if _PLAIN.fullmatch(text) else None
-               for text in texts]
-        self._learn(set().union(*(words for words in cut if words)).difference(self.known))
         find = self.known.__getitem__
-        return [self._whole(text) if words is None else b"".join(map(find, words))
-                for text, words in zip(texts, cut)]
+        return [b"".join(map(find, self.words(text.lower() if self.lower else text)))
+                if _PLAIN.fullmatch(text) else self._whole(text) for text in texts]
 
 
 @functools.lru_cache(maxsize=2)
