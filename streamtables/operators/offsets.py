@@ -11,10 +11,11 @@ slice of the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.operators.ordered import neighbour
+from streamtables.sources.envelopes import hour_of
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -121,6 +122,48 @@ def resume_positions(commits: DataFrame, messages: DataFrame, group: str) -> Dat
                     .alias("start_offset")))
 
 
+def starting_offsets(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each group's restart positions as the JSON text that Kafka reads take as startingOffsets.
+
+    Partitions that a group has no commit for, on topics that it consumes, start
+    at their earliest stored offset.
+    """
+    pos = positions(commits).select(*GROUP_KEY, "committed_offset")
+    earliest = messages.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("_earliest"))
+    known = pos.select("group_id", "topic").distinct().join(earliest, "topic")
+    starts = known.join(pos, GROUP_KEY, "full").select(
+        *GROUP_KEY, F.coalesce("committed_offset", "_earliest").alias("_start"))
+
+    def in_order(part: str, text: Column) -> Column:
+        """A JSON object of the group's ``text`` entries, ascending by ``part``."""
+        entries = F.array_sort(F.collect_list(F.struct(F.col(part), text.alias("_text"))))
+        return F.concat(F.lit("{"), F.array_join(F.transform(entries, lambda e: e["_text"]), ","), F.lit("}"))
+
+    name = F.to_json(F.array("topic"))
+    per_topic = starts.groupBy("group_id", "topic").agg(
+        in_order("partition", F.format_string('"%d":%d', "partition", "_start")).alias("_partitions"))
+    return per_topic.groupBy("group_id").agg(in_order("topic", F.concat(
+        F.substring(name, F.lit(2), F.length(name) - 2), F.lit(":"), F.col("_partitions")))
+        .alias("starting_offsets"))
+
+
+def commit_cadence(commits: DataFrame) -> DataFrame:
+    """Commits per hour of each group and partition, and the longest gap that begins in the hour.
+
+    The gap after a partition's last commit lasts until the latest commit of all,
+    so a consumer that has stopped shows too.
+    """
+    distinct = commits.select(*GROUP_KEY, "committed_at", "next_offset").distinct()
+    bucketed = distinct.withColumn("_day", F.floor(F.unix_seconds("committed_at") / 86400))
+    following = neighbour(bucketed, GROUP_KEY, "_day", ["committed_at", "next_offset"],
+                          "committed_at", "_next", "_has_next", direction="next")
+    end = commits.agg(F.unix_micros(F.max("committed_at"))).first()[0]
+    gap = F.coalesce(F.unix_micros("_next"), F.lit(end).cast("long")) - F.unix_micros("committed_at")
+    return (following.groupBy(*GROUP_KEY, hour_of("committed_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("commits"),
+                 F.floor(F.max(gap) / 1000).cast("long").alias("max_gap_ms")))
+
+
 def next_commits(messages: DataFrame, group: str, topic: str) -> DataFrame:
     """The position a group commits after consuming ``topic`` to its end."""
     return (messages.where(F.col("topic") == topic)

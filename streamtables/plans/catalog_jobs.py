@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.records import compact_update_json
-from streamtables.operators import latest, tables
+from streamtables.operators import latest, offsets, tables
 from streamtables.plans import topic_reports as reports
 from streamtables.plans.text_reports import kv_lines, text_files
 from streamtables.session import fresh_dir, fresh_name
@@ -50,16 +50,10 @@ def table_create_listing(spark: SparkSession, folder: str,
     return listing.unionByName(in_db).distinct()
 
 
-def snapshot_create_as(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the snapshot table from latest-per-id only when it is missing.
-
-    The second call below runs on other input (nothing at all) and must
-    leave the table as the first call made it.
-    """
-    name = fresh_name("profile_snapshot")
-    first = reports.latest_per_key(spark, folder)
-    tables.create_as_if_missing(first, name)
-    tables.create_as_if_missing(first.limit(0), name)
+def snapshot_create_as(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Create the snapshot table from latest-per-id only when it is missing."""
+    name = name or fresh_name("profile_snapshot")
+    tables.create_as_if_missing(reports.latest_per_key(spark, folder), name)
     return tables.scan(spark, name)
 
 
@@ -71,7 +65,7 @@ def upsert_snapshot(spark: SparkSession, folder: str, name: str, root: str) -> N
     tables.replace_with_version(merged, name, root)
 
 
-def snapshot_upsert_merge(spark: SparkSession, folder: str, reruns: int = 1) -> DataFrame:
+def snapshot_upsert_merge(spark: SparkSession, folder: str, reruns: int = 0) -> DataFrame:
     """Upsert the stored snapshot with every record of profile_updates.
 
     The table is versioned: each merge writes a new folder and repoints the
@@ -99,19 +93,33 @@ def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(bad_name)
 
 
-def topic_archive_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive every topic by topic and hour; a rerun adds nothing."""
-    name = fresh_name("topic_archive")
+def topic_archive_dedup(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Archive every topic by topic and hour; a rerun on the same archive adds nothing."""
+    name = name or fresh_name("topic_archive")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ENVELOPE_SCHEMA.fields)
     tables.create_table(spark, name, ddl + ", `hour` timestamp",
                         partitioned_by=["topic", "hour"])
-    source = reports.envelopes(spark, folder)
-    tables.archive_new_messages(source, name)
-    tables.archive_new_messages(source, name)
+    tables.archive_new_messages(reports.envelopes(spark, folder), name)
     return spark.table(name).select("key", "value", "topic", "partition", "offset",
                                     "timestamp", "timestampType", "hour")
 
 
+def commit_offsets_after_run(spark: SparkSession, folder: str, group: str = "snapshot-writer",
+                             topic: str = reports.UPDATES, output: str | None = None,
+                             commits: str | None = None) -> DataFrame:
+    """Store a topic's messages in ``output``, then commit the group's position behind them.
+
+    The positions come from what was stored, so a failed write commits nothing.
+    """
+    output, commits = output or fresh_name("consumed"), commits or fresh_name("consumer_commits")
+    messages = reports.topic_messages(spark, folder, topic)
+    messages.write.mode("append").format("parquet").saveAsTable(output)
+    done = offsets.next_commits(spark.table(output), group, topic)
+    (done.withColumn("committed_at", F.current_timestamp())
+     .write.mode("append").format("parquet").saveAsTable(commits))
+    return done
+
+
 def _read_back(spark: SparkSession, topic: str, transport: dict) -> DataFrame:
     return topics.published(spark, topic, transport).select(
         utf8_text("key").alias("key"), utf8_text("value").alias("value"))

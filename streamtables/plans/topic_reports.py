@@ -337,11 +337,14 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(table(spark, folder, "consumer_commits"), msgs)
 
 
-def commit_offsets_after_run(spark: SparkSession, folder: str, group: str = "snapshot-writer",
-                             topic: str = UPDATES) -> DataFrame:
-    """The position a group commits after consuming a topic to its end."""
-    return offsets.next_commits(envelopes(spark, folder).select("topic", "partition", "offset"),
-                                group, topic)
+def group_start_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every consumer group's restart positions as one text for a live topic reader."""
+    return offsets.starting_offsets(table(spark, folder, "consumer_commits"), envelopes(spark, folder))
+
+
+def consumer_commit_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits per hour and the longest gap between them, to spot stalled consumers."""
+    return offsets.commit_cadence(table(spark, folder, "consumer_commits"))
 
 
 def resume_from_committed_offsets(spark: SparkSession, folder: str,
