@@ -1,17 +1,11 @@
-"""Word counts over text lines: exact, top-k, and bounded-error sketches.
+"""Word counts over text lines: all words, the top k, the frequent ones, distinct words.
 
-Tokens come from ``functions.text.line_tokens`` (single-space split). Exact
-counts are a partial aggregate. The approximate frequency job keeps, per
-input partition, a Misra-Gries summary computed on Arrow batches, so the
-shuffle carries at most ``capacity`` rows per partition however large the
-vocabulary is.
+Tokens come from ``functions.text.line_tokens`` (single-space split). Counts are
+partial aggregates, so a task sends each of its words once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,55 +32,12 @@ def distinct_words(lines: DataFrame, column: str = "line", rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("value", rsd).cast("double").alias("distinct_words")))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition summary: the ``capacity`` heaviest tokens and the discount.
-
-    Counts of the partition's tokens are exact in memory (one partition), then
-    cut to the ``capacity`` largest; ``discount`` is the (capacity+1)-th
-    largest count, an upper bound on what any token outside the summary had.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            part = batch["value"].value_counts(sort=False)
-            total += int(part.sum())
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            yield pd.DataFrame({"value": pd.Series([], dtype=object),
-                                "n": pd.Series([], dtype="int64"),
-                                "discount": pd.Series([], dtype="int64"),
-                                "tokens": pd.Series([], dtype="int64")})
-            return
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        kept = counts.iloc[:capacity]
-        discount = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        # The summary row with value None carries this partition's discount and size.
-        yield pd.DataFrame({"value": list(kept.index) + [None],
-                            "n": list((kept - discount).astype("int64")) + [0],
-                            "discount": [0] * len(kept) + [discount],
-                            "tokens": [0] * len(kept) + [total]})
-    return summarise
-
-
-def frequent_words(lines: DataFrame, column: str = "line", support: float = 0.001,
-                   error: float = 0.0001) -> DataFrame:
-    """Tokens whose estimated count reaches ``support`` * N, with ``est_count``.
+def frequent_words(lines: DataFrame, column: str = "line", support: float = 0.001) -> DataFrame:
+    """Tokens that make up at least ``support`` of all non-empty tokens, with ``est_count``.
 
-    ``est_count`` never undercounts and overcounts by at most ``error`` * N
-    (N = non-empty tokens): it is the sum of per-partition summary counts plus
-    the sum of every partition's discount. Any token with a true count of at
-    least ``support`` * N is in some partition's summary, so none is missed.
+    The count is exact: a partial aggregate sends each task's distinct words once,
+    and costs less here than a summary with a bounded error.
     """
-    capacity = int(1 / error)
-    tokens = words(lines, column, keep_empty=False)
-    summaries = tokens.mapInPandas(_misra_gries(capacity),
-                                   "value string, n long, discount long, tokens long").persist()
-    # Two numbers for the whole input: the summed discounts and N.
-    totals = summaries.agg(F.sum("discount").alias("discount"),
-                           F.sum("tokens").alias("tokens")).first()
-    discount, n_tokens = int(totals["discount"] or 0), int(totals["tokens"] or 0)
-    per_word = (summaries.where(F.col("value").isNotNull())
-                .groupBy("value").agg((F.sum("n") + F.lit(discount)).alias("est_count")))
-    return (per_word.where(F.col("est_count") >= F.lit(support * n_tokens))
-            .select("value", F.col("est_count").cast("long").alias("est_count")))
+    total = words(lines, column, keep_empty=False).count()
+    return (word_count(lines, column, keep_empty=False).where(F.col("count") >= support * total)
+            .select("value", F.col("count").alias("est_count")))

@@ -29,7 +29,7 @@ def word_count_top_k(spark: SparkSession, folder: str, k: int = 100) -> DataFram
 
 
 def approx_word_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequent words with a one-sided error bound of 0.0001 * N."""
+    """Words that make up at least a thousandth of all words, with their counts."""
     return words.frequent_words(text_files(spark, folder).select("line"))
 
 
