@@ -147,3 +147,16 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFra
               .when(F.col("any_new") == 0, F.lit("removed"))
               .when(F.col("all_both") == 0, F.lit("changed")))
     return per_id.select(key, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def compacted_topics(envelopes: DataFrame) -> DataFrame:
+    """The last message of every key on each partition, without deleted and null keys.
+
+    A null value deletes its key. Each task sends one message per key at most, so a
+    hot key costs no more than any other. Compacting an earlier result together
+    with the messages that came after it gives the same rows.
+    """
+    last = F.max_by(F.struct("offset", "value", "timestamp"), "offset")
+    return (envelopes.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key")
+            .agg(last.alias("_last")).where(F.col("_last.value").isNotNull())
+            .select("topic", "partition", "_last.offset", "key", "_last.value", "_last.timestamp"))

@@ -337,6 +337,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(table(spark, folder, "consumer_commits"), msgs)
 
 
+def topic_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic's current state: the last message per key, deletions applied."""
+    return latest.compacted_topics(envelopes(spark, folder))
+
+
 def group_start_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every consumer group's restart positions as one text for a live topic reader."""
     return offsets.starting_offsets(table(spark, folder, "consumer_commits"), envelopes(spark, folder))

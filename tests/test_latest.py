@@ -128,3 +128,25 @@ def test_rank_form_equals_the_self_join_form(spark, rows):
     joined = sql_over_views(spark, LATEST_BY_SELF_JOIN, records=df)
     assert Counter(tuple(r) for r in joined.collect()) == Counter(
         tuple(r) for r in latest_per_key(df).collect())
+
+
+def test_compaction_keeps_the_last_message_per_key(spark, odd):
+    from streamtables.operators.latest import compacted_topics
+    from streamtables.plans.topic_reports import envelopes, topic_compaction
+    last = {}
+    for m in envelopes(spark, odd).collect():
+        where = (m.topic, m.partition, None if m.key is None else bytes(m.key))
+        if m.key is not None and (where not in last or last[where].offset < m.offset):
+            last[where] = m
+    want = sorted((*where[:2], m.offset, where[2], bytes(m.value), m.timestamp)
+                  for where, m in last.items() if m.value is not None)
+
+    def plain(rows):
+        return sorted((r.topic, r.partition, r.offset, bytes(r.key), bytes(r.value), r.timestamp)
+                      for r in rows.collect())
+
+    assert plain(topic_compaction(spark, odd)) == want
+    deleted = envelopes(spark, odd).limit(0).unionByName(spark.createDataFrame(
+        [(b"a", b"1", "t", 0, 1, None, 0), (b"a", None, "t", 0, 2, None, 0), (b"", b"", "t", 0, 3, None, 0),
+         (None, b"x", "t", 0, 4, None, 0)], envelopes(spark, odd).schema))
+    assert [(r.offset, bytes(r.key)) for r in compacted_topics(deleted).collect()] == [(3, b"")]
