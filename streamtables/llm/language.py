@@ -3,7 +3,9 @@
 A text is compressed once per language, each time with a zstandard dictionary
 that is plain text of that language. The language whose dictionary gives the
 smallest output is predicted. How much smaller it is than the runner-up is the
-score; a narrow margin means that the text fits no language well.
+score; a narrow margin means that the text fits no language well. Long texts are
+compressed in separate blocks: a dictionary saves about as much in each, so the
+score does not shrink with length.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ MIN_MARGIN = 0.002
 UNKNOWN = "und"
 SHORT = 100  # bytes of plain text; shorter texts give no margin to judge by
 LEVEL = 6
+BLOCK_BYTES = 16 << 10
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha() and chr(b) not in " \t\n\x0b\x0c\r")
 
@@ -63,6 +66,12 @@ def compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor
     return out
 
 
+def compressed_sizes(data: bytes, packers: list[zstandard.ZstdCompressor]) -> np.ndarray:
+    """Bytes that ``data`` takes with each compressor, its blocks compressed apart."""
+    blocks = [data[at:at + BLOCK_BYTES] for at in range(0, max(1, len(data)), BLOCK_BYTES)]
+    return np.array([sum(len(p.compress(block)) for block in blocks) for p in packers])
+
+
 def predict_language(docs: DataFrame, dictionaries: dict[str, bytes],
                      min_margin: float = MIN_MARGIN) -> DataFrame:
     """``docs`` with three more columns: lang_pred, lang_score and lang_accepted.
@@ -82,7 +91,7 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes],
             best, scores, short = [], [], []
             for text in texts:
                 data = plain(text.as_py())
-                sizes = np.array([len(p.compress(data)) for p in packers])
+                sizes = compressed_sizes(data, packers)
                 at = int(sizes.argmin())
                 second = np.delete(sizes, at).min() if len(sizes) > 1 else None
                 best.append(names[at])

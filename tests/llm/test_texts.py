@@ -149,6 +149,18 @@ def test_language_of_held_out_and_odd_texts(spark, sf001, odd_documents):
     assert {r.lang_pred for r in language.predict_language(odd_documents, {}).collect()} == {"und"}
 
 
+def test_language_of_very_long_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang in ('en', 'es')")
+    words, draw = {}, random.Random(8)
+    for row in docs.orderBy("doc_id").collect():
+        words.setdefault(row.lang, []).extend((row.text or "").split())
+    long = [(lang, " ".join(draw.choices(own, k=700_000))) for lang, own in words.items()]
+    rows = language.predict_language(spark.createDataFrame(long, "lang string, text string"),
+                                     language.learn_dictionaries(docs)).collect()
+    assert [(r.lang_pred, r.lang_accepted) for r in rows] == [(r.lang, True) for r in rows]
+    assert all(r.lang_score > 0.01 for r in rows)
+
+
 def test_quality_of_held_out_and_odd_texts(spark, sf001, odd_documents):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     found = queries.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")
