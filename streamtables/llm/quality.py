@@ -73,7 +73,7 @@ def _train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model.learn(*examples[i])
     if examples:
         weights = model.weights()
-        used = np.flatnonzero(weights)
+        used = np.union1d(np.flatnonzero(weights), [BIAS])  # every part reports its examples with the bias
         yield pa.record_batch([pa.array(used), pa.array(weights[used]),
                                pa.array(np.full(len(used), len(examples)))],
                               ["feature", "weight", "examples"])
@@ -82,11 +82,12 @@ def _train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> np.ndarray:
     """Weights learned from about ``rows`` labelled documents, drawn by a hash of their id.
 
-    ``labels`` has doc_id and quality (0 or 1); rows with a null in either are not
-    used. Without usable rows all weights are 0, and every text scores 0.5.
+    ``labels`` has doc_id and quality (0 or 1); rows with a null in either, or
+    without a document in ``docs``, are not used. Without usable rows all weights are 0, and every text scores 0.5.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("long").alias("quality"))
+    known = known.join(docs.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_semi")
     total = known.count()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) / 1_000_000
     drawn = known.where(draw < rows / max(total, 1)).dropDuplicates(["doc_id"])
@@ -94,12 +95,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) ->
              .repartition(PARTS, "doc_id")
              .mapInArrow(_train, "feature long, weight double, examples long"))
     found = parts.groupBy("feature").agg(F.sum(F.col("weight") * F.col("examples")).alias("w"),
-                                         F.max("examples"))
-    weights = np.zeros(1 << BITS)
-    rows_used = min(total, rows)
+                                         F.sum("examples").alias("examples"))
+    weights, examples = np.zeros(1 << BITS), 1
     for row in found.toLocalIterator():
-        weights[row["feature"]] = row["w"] / rows_used
-    return weights
+        weights[row["feature"]] = row["w"]
+        if row["feature"] == BIAS:
+            examples = row["examples"]
+    return weights / examples
 
 
 def scores(texts: list[bytes], weights: np.ndarray) -> np.ndarray:

@@ -171,6 +171,14 @@ def test_quality_of_held_out_and_odd_texts(spark, sf001, odd_documents):
     assert {r.quality_score for r in quality.score_quality(odd_documents, weights).collect()} == {0.5}
 
 
+def test_labels_without_a_document_do_not_weaken_the_weights(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id % 3 = 0")
+    own = quality.learn_quality(docs, labels.where("doc_id % 3 = 0"))
+    assert np.abs(own).max() > 0
+    assert quality.learn_quality(docs, labels) == pytest.approx(own)
+
+
 def test_text_probabilities(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     words = {r.doc_id: [*r.text.encode().lower().split(), None] for r in docs}
