@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 64 << 10
-SAMPLE_ROWS = 400  # labelled documents drawn per language, on average
+SAMPLE_ROWS = 400  # distinct labelled texts drawn per language, on average
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
 SHORT = 100  # bytes of plain text; shorter texts give no margin to judge by
@@ -36,18 +36,21 @@ def plain(text: str) -> bytes:
 
 def learn_dictionaries(labelled: DataFrame, rows: int = SAMPLE_ROWS,
                        size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """Per language, ``size`` bytes of text from a fixed random draw of about ``rows`` documents.
+    """Per language, ``size`` bytes of text from a fixed random draw of about ``rows`` distinct texts.
 
-    ``labelled`` has text and lang; rows where either is null are not used.
+    ``labelled`` has text and lang; rows where either is null, and texts without
+    a letter, are not used.
     The draw depends on the texts alone, so it is the same on every run. The
     language with the most rows comes first.
     """
-    known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    found = known.groupBy("lang", F.xxhash64("text").alias("hash")).count().groupBy("lang").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
+    counts = {r["lang"]: r["rows"] for r in found}
     if not counts:
         return {}
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, rows / n)))
+    share = F.create_map(*(F.lit(x) for r in found for x in (r["lang"], rows / r["texts"])))
     texts: dict[str, list[bytes]] = {lang: [] for lang in counts}
     drawn = known.where(draw < share[F.col("lang")])
     for row in drawn.select("lang", F.substring("text", 1, size).alias("text")).distinct().orderBy(

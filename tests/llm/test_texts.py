@@ -161,6 +161,11 @@ def test_language_of_very_long_texts(spark, sf001):
     assert all(r.lang_score > 0.01 for r in rows)
 
 
+def test_language_with_many_copies_of_few_texts_gets_a_dictionary(spark):
+    rows = spark.range(60_000).selectExpr("concat('nur ein Text ', char(97 + id % 3)) as text", "'de' as lang")
+    assert list(language.learn_dictionaries(rows)) == ["de"]
+
+
 def test_quality_of_held_out_and_odd_texts(spark, sf001, odd_documents):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
     found = queries.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")
