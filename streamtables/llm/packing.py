@@ -1,9 +1,10 @@
 """Packing documents into training sequences of fixed length.
 
 A document is its token ids and an end id. It is cut into full sequences and
-one rest. Rests are packed by first-fit decreasing in groups of documents drawn
-by a hash of their id. A tournament tree over the free room of a group's open
-sequences finds the first one with room in logarithmic time.
+one rest. Rests are packed by first-fit decreasing in groups of pieces drawn by
+a hash of all their columns, so that missing or repeated ids and the pieces of a
+giant document spread over the groups. A tournament tree over the free room of a
+group's open sequences finds the first one with room in logarithmic time.
 """
 
 from __future__ import annotations
@@ -104,6 +105,6 @@ def pack(pieces: DataFrame, documents: int, room: int = 2048,
                     [key[0].as_py() + groups * at for at, _ in placed], pa.int64()))
                 .append_column("offset", pa.array([offset for _, offset in placed], pa.int64())))
 
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(groups))
-    return (pieces.drop("sequence_id", "offset").withColumn("_group", group)
-            .groupBy("_group").applyInArrow(run, schema))
+    rest = pieces.drop("sequence_id", "offset")
+    group = F.pmod(F.xxhash64(*rest.columns), F.lit(groups))
+    return rest.withColumn("_group", group).groupBy("_group").applyInArrow(run, schema)

@@ -63,6 +63,13 @@ def test_packed_pieces_cover_every_document_once(odd_documents):
         assert [a for a, _ in own] == ends[:-1] and ends[-1] <= 2048
 
 
+def test_pieces_without_ids_are_packed_in_many_groups(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(60)], "doc_id long, text string")
+    pieces = packing.document_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), 1)
+    rows = packing.pack(pieces, 60, group_documents=10).collect()
+    assert len(rows) == 60 and len({r.sequence_id % 6 for r in rows}) > 3
+
+
 def test_first_fit_decreasing_matches_a_plain_loop():
     draw = random.Random(2)
     sizes = [draw.randint(1, 100) for _ in range(500)]
