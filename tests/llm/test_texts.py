@@ -221,3 +221,18 @@ def test_whole_pipeline_keeps_document_columns(spark, sf0001):
         kept = stage(spark, docs, sf0001)
         assert kept.columns == docs.columns
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def test_pipeline_drops_copies_among_missing_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    words = " ".join(f"w{i}" for i in range(200))
+    rows = [(None, "alone"), (None, "same"), (None, "SAME"), (5, "twice"), (5, "twice"), (5, "other"),
+            (None, words), (7, words + " more"), (7, "last")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    texts = ["alone", "last", "other", "same", "twice", words, words + " more"]
+    assert sorted(r.text.lower() for r in exact.collect()) == sorted(texts)
+    near = sorted(r.text.lower() for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert near[:5] == texts[:5] and len(near) == 6
