@@ -95,20 +95,17 @@ def log_softmax(prior: np.ndarray, weights: np.ndarray, features: np.ndarray) ->
 
 
 def learn(tokens: Tokens, vocabulary: Vocabulary, weights: np.ndarray, visits: np.ndarray) -> None:
-    """One pass of gradient updates over ``tokens``, in place.
-
-    Batches take turns at which kind of feature they update.
-    """
+    """One pass of gradient updates over ``tokens``, in place."""
     features, classes = tokens.features(), tokens.classes(vocabulary)
     flat, columns = weights.reshape(-1), np.arange(CLASSES)
-    for turn, at in enumerate(range(0, len(classes), BATCH)):
+    for at in range(0, len(classes), BATCH):
         now = features[:, at:at + BATCH]
         gradient = np.exp(log_softmax(vocabulary.prior, weights, now))
         gradient[np.arange(now.shape[1]), classes[at:at + BATCH]] -= 1
-        buckets = now[turn % len(now)]
-        np.add.at(visits, buckets, 1)
-        gradient *= (-RATE / np.sqrt(10 + visits[buckets])).astype(np.float32)[:, None]
-        np.add.at(flat, (buckets[:, None] * CLASSES + columns).ravel(), gradient.ravel())
+        np.add.at(visits, now.ravel(), 1)
+        for buckets in now:
+            step = gradient * (-RATE / np.sqrt(10 + visits[buckets])).astype(np.float32)[:, None]
+            np.add.at(flat, (buckets[:, None] * CLASSES + columns).ravel(), step.ravel())
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

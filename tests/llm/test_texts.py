@@ -207,6 +207,18 @@ def test_text_probabilities(spark, sf001):
     assert better > 0.9 * len(held_out)
 
 
+def test_every_context_of_a_token_is_learned():
+    tokens = language_model.Tokens.of([b"one two three four", b"two one"])
+    own = np.array([language_model.END])
+    vocabulary = language_model.Vocabulary(own, np.array([2]), own, np.array([0]),
+                                           np.zeros(language_model.CLASSES, np.float32))
+    weights = np.zeros((language_model.BUCKETS, language_model.CLASSES), np.float32)
+    visits = np.zeros(language_model.BUCKETS, np.int64)
+    language_model.learn(tokens, vocabulary, weights, visits)
+    features = tokens.features()
+    assert visits.sum() == features.size and weights[features].any(axis=2).all()
+
+
 def test_scores_of_odd_texts_and_without_training_rows(odd_documents):
     for training in (F.lit(True), F.lit(False)):
         rows = language_model.score_texts(odd_documents, training).collect()
