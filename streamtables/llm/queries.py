@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import (exact_dedup, language, language_model, line_dedup, near_dedup,
-                              packing, quality, segmentation, token_files, vector_search)
+from streamtables.llm import (collocations, exact_dedup, hard_negatives, jaccard_join, language,
+                              language_model, line_dedup, near_dedup, packing, quality,
+                              segmentation, token_files, vector_search)
 from streamtables.llm.batches import id_remainder
 
 
@@ -104,3 +105,27 @@ def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that bind best, for each language."""
+    return collocations.collocations(_documents(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their 5-word shingles."""
+    return jaccard_join.similar_documents(_documents(spark, folder), percent=80, width=5)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth embedding.
+
+    One label in seven is moved on by one, so that labels are as noisy as mined ones.
+    """
+    usable = F.col("label").isNotNull() & F.col("embedding").isNotNull() & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = (spark.read.parquet(f"{folder}/embeddings.parquet").where(usable).select(
+        F.col("vec_id").cast("long").alias("vec_id"), label.cast("long").alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")))
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
