@@ -3,7 +3,12 @@
 Every word opens one window with the words that follow it, filled up with nulls
 at the end of a piece of text. Only these longest windows are counted. ROLLUP then
 sums their counts over shorter and shorter beginnings, which gives the counts of
-all shorter phrases and single words without taking the texts apart again.
+all shorter phrases and single words.
+
+Most windows occur once and can't hold a frequent phrase. To keep them out of the
+shuffle, windows end where two neighbouring words are known to meet too rarely.
+Hashes of word pairs are counted for that; a bitmap of fixed size keeps the
+frequent ones. A wrong bit makes a window longer than needed, never a count wrong.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from streamtables.llm.batches import ascii_lower, saved
 
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 EXACT = "decimal(38,0)"
+BITS = 1 << 27  # 2^21 rows of 64 bits at most
 
 
 def _windows(docs: DataFrame, longest: int) -> DataFrame:
@@ -27,21 +33,46 @@ def _windows(docs: DataFrame, longest: int) -> DataFrame:
                                         for k in range(1, longest)))
 
 
+def _place(first: str, second: str) -> Column:
+    return F.pmod(F.xxhash64("lang", first, second), F.lit(BITS))
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+
+def _frequent_pairs(docs: DataFrame, least: int) -> DataFrame:
+    """word and bits: where two neighbouring words with ``least`` occurrences may lie."""
+    pairs = _windows(docs, 2).where("w2 is not null").groupBy(
+        F.xxhash64("lang", "w1", "w2").alias("pair")).count().where(F.col("count") >= least)
+    place = F.pmod("pair", F.lit(BITS))
+    return pairs.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(_bit(place)).alias("bits"))
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """lang, phrase (array of words) and its count, for all with ``least`` occurrences.
 
     The empty phrase carries the number of all words of a language.
     """
     columns = [f"w{k + 1}" for k in range(longest)]
-    full = _windows(docs, longest).groupBy("lang", *columns).agg(F.count("*").alias("count"))
+    windows, known = _windows(docs, longest), saved(_frequent_pairs(docs, least))
+    for first, second in zip(columns, columns[1:]):
+        place = _place(first, second)
+        windows = (windows.withColumn("word", F.floor(place / 64))
+                   .join(F.broadcast(known), "word", "left")
+                   .withColumn(second, F.when(F.col(first).isNotNull()
+                                              & (F.col("bits").bitwiseAND(_bit(place)) != 0),
+                                              F.col(second))).drop("word", "bits"))
+    full = windows.groupBy("lang", *columns).agg(F.count("*").alias("count"))
     shorter = (full.rollup("lang", *columns[:-1])
                .agg(F.sum("count").alias("count"), F.grouping_id().alias("level")))
     # Bit k of level is set where the k-th column from the right is summed over.
     words = F.slice(F.array(*columns[:-1]), 1, longest - 1 - F.bit_count("level"))
     every = full.select("lang", F.array(*columns).alias("phrase"), "count").unionAll(
         shorter.where(F.col("level") < 2**(longest - 1)).select("lang", words, "count"))
-    return every.where((F.col("count") >= least) & ~F.exists("phrase", F.isnull)
-                       | (F.size("phrase") == 0))
+    # One condition on the count and the words, so that both parts read the same shuffle.
+    whole = F.size(F.array_compact("phrase")) == F.size("phrase")
+    return every.where(F.when((F.col("count") >= least) | (F.size("phrase") == 0), whole))
 
 
 def _joined(words: Column) -> Column:
