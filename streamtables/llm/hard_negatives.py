@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtables.llm.batches import saved
+
 ROW_BLOCK, ANCHOR_BLOCK = 16384, 4096
 CODES = 6  # codes of each vector, one for what the last one left over
 PLANES = 7  # bits of each component of a rotated anchor
@@ -183,7 +185,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     near = nearest_of_label(vectors, anchors, positives).groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
-    found = _search(vectors, anchors.join(near, "vec_id"),
+    found = _search(vectors, saved(anchors.join(near, "vec_id")),
                     "anchor_id long, positive_id long, negative_id long, positive_score long, "
                     "negative_score long", find)
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(

@@ -1,12 +1,12 @@
-"""Similarity join of documents on combinations of their rarest shingles.
+"""Similarity join of documents on combinations of shingles.
 
 Two different sets with a Jaccard similarity of at least 0.8 differ in few
-shingles, so they must share some of their rarest ones. Each set is indexed by
-a prefix of its shingles, rarest first, long enough for that:
+shingles, so they must share some of any larger number. Each set is indexed by a
+prefix of its shingles, rare ones first, long enough for that:
 
 1. A shingle that only one set holds can't be shared. A set with more of them
-   than it may differ in has no partner and leaves the search. This needs no
-   full count: a third of all possible shingles settles it for most sets.
+   than it may differ in has no partner and leaves the search. A quarter of all
+   possible shingles settles it for most sets.
 2. Rare shingles are index keys by themselves. Frequent ones are dealt to
    classes, and only two of the same class together make a key; the prefix
    grows by one shingle for each class it holds, so that partners still meet.
@@ -23,18 +23,20 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.llm.batches import saved, slices, texts_of
+from streamtables.llm.batches import saved, slices, stored, texts_of
 from streamtables.llm.components import components
 from streamtables.llm.lookups import look_up
 from streamtables.llm.near_dedup import shingle_sets
 from streamtables.llm.words import mix
 
 RARE = 32  # sets that may hold a shingle before it needs a second one beside it
+MOST_FREQUENT = 1 << 20  # shingles known as frequent; no more can have a 2^20th of all rows
 PER_CLASS = 4  # shingles in which a set may differ, for each class of frequent ones
-SHARE = 3  # one shingle in three is looked at to find sets without partners
+SHARE = 4  # one possible shingle in four is looked at to find sets without partners
 SET = ["set_a", "set_b", "n_shingles"]
 
 
@@ -51,19 +53,29 @@ def _describe(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
-def _shingles(width: int, share: int = 1) -> Callable[[Iterable[pa.RecordBatch]],
-                                                      Iterator[pa.RecordBatch]]:
-    """One row per set and shingle, for one in ``share`` of all possible shingles."""
+def _sampled(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per set and shingle, for one in SHARE of all possible shingles."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(shingle_sets(batch.column("text").to_pylist(), width))
-            names = (np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
-                     if "node" not in batch.schema.names else batch.column("node").to_numpy())
-            flat = np.concatenate([np.empty(0, np.uint64), *sets])
-            taken = flat % np.uint64(share) == 0
+            taken = [s[s % np.uint64(SHARE) == 0].astype(np.int64) for s in sets]
+            names = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).astype(np.int64)
             yield pa.record_batch(
-                [pa.array(np.repeat(names, [len(s) for s in sets])[taken]),
-                 pa.array(flat[taken].astype(np.int64))], ["node", "shingle"])
+                [pa.array(np.repeat(names, [len(t) for t in taken])),
+                 pa.array(np.concatenate([np.empty(0, np.int64), *taken]))], ["set_a", "shingle"])
+
+    return run
+
+
+def _sets(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [s.astype(np.int64) for s in
+                    shingle_sets(batch.column("text").to_pylist(), width)]
+            yield pa.record_batch([batch.column("node"), batch.column("own"),
+                                   pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array(sets, pa.list_(pa.int64()))],
+                                  ["node", "own", "n", "shingles"])
 
     return run
 
@@ -79,39 +91,42 @@ def _pairs(shingles: np.ndarray, classes: np.ndarray, salt: int) -> Iterator[np.
         yield mix(mix(shingles[same] + np.uint64(salt)) * np.uint64(3) + shingles[same + apart])
 
 
-def index_keys(n: int, shingles: np.ndarray, holders: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of a set of ``n`` shingles.
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set of shingles; ``frequent`` holds all frequent ones, sorted.
 
-    ``shingles`` are those that other sets hold too, rarest first, and
-    ``holders`` says how many sets hold each. Any two different sets that are
-    similar enough get a key in common.
+    Any two different sets that are similar enough get a key in common.
     """
-    left = n * (100 - percent) // 100 - (n - len(shingles))  # more may differ, besides own ones
-    if left < 0:
-        return np.empty(0, np.uint64)
-    rare = int(np.searchsorted(holders, RARE, "right"))
-    if rare > left:
-        return shingles[:left + 1]
-    keys, frequent = [shingles[:rare]], shingles[rare:]
+    n = len(shingles)
+    differ = n * (100 - percent) // 100
+    common = np.isin(shingles, frequent, assume_unique=True, kind="sort")
+    rare, common = shingles[~common], shingles[common]
+    if len(rare) > differ:
+        return rare[:differ + 1]
+    keys = [rare]
     # Partners may be larger by a quarter: a set is also indexed among those of the next size.
     for size in {n.bit_length(), (n * 100 // percent).bit_length()}:
-        classes = frequent % np.uint64(max(1, 2**(size - 1) * (100 - percent) // 100 // PER_CLASS))
-        new = np.zeros(len(frequent), np.int64)
+        classes = mix(common) % np.uint64(max(1, 2**(size - 1) * (100 - percent) // 100 // PER_CLASS))
+        new = np.zeros(len(common), np.int64)
         new[np.unique(classes, return_index=True)[1]] = 1
         # The prefix ends where more shingles must be shared than one for each class.
-        end = int(np.argmax(rare - left + np.arange(1, len(new) + 1) > np.cumsum(new))) + 1
-        keys += _pairs(frequent[:end], classes[:end], size)
+        shared = len(rare) - differ + np.arange(1, len(common) + 1)
+        end = int(np.argmax(shared > np.cumsum(new))) + 1
+        keys += _pairs(common[:end], classes[:end], size)
     return np.unique(np.concatenate(keys))
 
 
-def _index(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _index(percent: int, frequent: Broadcast[np.ndarray]) -> Callable[
+        [Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, n, shingles, holders in zip(*(c.to_pylist() for c in batch.columns)):
-                keys = index_keys(n, np.array(shingles, np.int64).astype(np.uint64),
-                                  np.array(holders, np.int64), percent)
-                yield pa.record_batch([pa.array(np.full(len(keys), node, np.int64)),
-                                       pa.array(keys.astype(np.int64))], ["node", "key"])
+            keys = [index_keys(s.values.to_numpy().astype(np.uint64), frequent.value, percent)
+                    for s in batch.column("shingles")]
+            sizes = [len(k) for k in keys]
+            yield pa.record_batch(
+                [pa.array(np.repeat(batch.column("node").to_numpy(), sizes)),
+                 pa.array(np.repeat(batch.column("own").to_numpy(), sizes)),
+                 pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).astype(np.int64))],
+                ["node", "own", "key"])
 
     return run
 
@@ -130,16 +145,6 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(_alike("x", "y", percent)).select("a", "b"))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Each member of a key with the one that meets most others under all its keys."""
-    weights = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    central = (members.join(weights, "node").groupBy("key")
-               .agg(F.max_by("node", F.struct("weight", "node")).alias("centre")))
-    return (members.join(central, "key").where("node <> centre")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-            .distinct())
-
-
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Components of documents linked by similar sets of ``width``-word shingles.
 
@@ -156,29 +161,32 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     distinct = (described.where("n_shingles > 0 and doc_id is not null")
                 .groupBy(*SET).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
-    own = (texts.mapInArrow(_shingles(width, SHARE), "node long, shingle long")
-           .groupBy("shingle").agg(F.min("node").alias("set_a"), F.max("node").alias("last"))
+    own = (texts.mapInArrow(_sampled(width), "set_a long, shingle long")
+           .groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last"))
            .where("set_a = last").groupBy("set_a").agg(F.count("*").alias("own")))
-    may_differ = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    searched = saved(distinct.where(F.col("n_shingles") * 100 >= (F.col("n_shingles") + 1) * percent)
-                     .join(own, "set_a", "left").where(F.coalesce("own", F.lit(0)) <= may_differ)
-                     .select("node", F.col("n_shingles").alias("n")))
-
-    shingles = saved(texts.withColumnRenamed("doc_id", "node").join(searched, "node", "left_semi")
-                     .mapInArrow(_shingles(width), "node long, shingle long"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = (look_up(shingles, holders, ["shingle"], "holders").where("holders is not null")
-              .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))
-                                   .alias("shared")))
-    keys = saved(searched.join(shared, "node").select("node", "n", "shared.shingle", "shared.holders")
-                 .mapInArrow(_index(percent), "node long, key long"))
-    met = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = saved(look_up(keys, met, ["key"], "members").where("members is not null"))
-    sets = saved(shingles.join(members.select("node").distinct(), "node", "left_semi")
-                 .groupBy("node").agg(F.collect_list("shingle").alias("shingles"))
-                 .withColumn("n", F.size("shingles")))
-
-    links = saved(_links(_meetings(members), sets, percent))
+    size, found = F.col("n_shingles"), F.coalesce("own", F.lit(0))
+    searched = saved(distinct.where(size * 100 >= (size + 1) * percent).join(own, "set_a", "left")
+                     .where(found * 100 <= size * (100 - percent)).select("node", found.alias("own")))
+
+    sets = stored(texts.withColumnRenamed("doc_id", "node").join(searched, "node")
+                  .mapInArrow(_sets(width), "node long, own long, n long, shingles array<long>"),
+                  "shingle-sets")
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+                .where(F.col("count") > max(RARE, total // MOST_FREQUENT)).select("shingle").toArrow())
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        np.sort(frequent.column("shingle").to_numpy().astype(np.uint64)))
+    keys = stored(sets.select("node", "own", "shingles").mapInArrow(
+        _index(percent, frequent), "node long, own long, key long"), "shingle-keys")
+
+    # The set with the fewest shingles of its own is near the middle of those that meet.
+    met = keys.groupBy("key").agg(F.count("*").alias("members"),
+                                  F.min(F.struct("own", "node")).alias("centre")).where("members > 1")
+    members = stored(look_up(keys, met, ["key"], "members").where("members is not null")
+                     .select("key", "node", F.col("centre.node").alias("centre")), "shingle-meetings")
+    pairs = members.where("node <> centre").select(
+        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    links = saved(_links(pairs, sets, percent))
     groups = saved(components(links))
     placed = members.join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))

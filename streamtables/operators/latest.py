@@ -149,6 +149,27 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFra
     return per_id.select(key, change.alias("change")).where(F.col("change").isNotNull())
 
 
+def slide_changes(history: DataFrame, slide: str = "15 seconds", key: str = "id") -> DataFrame:
+    """Per slide of a windowed snapshot, how its keys differ from the slide before.
+
+    ``history`` has the rows of every slide: window_end, ``key``, name, maxtime.
+    Each row counts on its own slide and, as an old one, on the next; a key is
+    ``unchanged`` if both slides hold the same distinct rows of it. No slide is
+    gathered or joined, and a key's slides are compared apart from each other.
+    """
+    row = [key, "name", "maxtime"]
+    tagged = history.select("window_end", *row, F.lit(0).alias("_old"), F.lit(1).alias("_new")).unionByName(
+        history.select((F.col("window_end") + F.expr(f"INTERVAL {slide}")).alias("window_end"), *row,
+                       F.lit(1).alias("_old"), F.lit(0).alias("_new")))
+    rows = tagged.groupBy("window_end", *row).agg(F.max("_old").alias("o"), F.max("_new").alias("n"))
+    keys = rows.groupBy("window_end", key).agg(F.max("o").alias("old"), F.max("n").alias("new"),
+                                               F.min(F.col("o") * F.col("n")).alias("same"))
+    return keys.groupBy("window_end").agg(
+        F.count_if(F.col("old") == 0).alias("added"), F.count_if(F.col("new") == 0).alias("removed"),
+        F.count_if((F.col("old") + F.col("new") == 2) & (F.col("same") == 0)).alias("changed"),
+        F.count_if(F.col("same") == 1).alias("unchanged"))
+
+
 def compacted_topics(envelopes: DataFrame) -> DataFrame:
     """The last message of every key on each partition, without deleted and null keys.
 

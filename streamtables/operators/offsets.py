@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtables.operators.ordered import neighbour
+from streamtables.operators.ordered import neighbour, prior_max, with_parts
 from streamtables.sources.envelopes import hour_of
 
 PARTITION_KEY = ["topic", "partition"]
@@ -23,6 +23,8 @@ GROUP_KEY = ["group_id", "topic", "partition"]
 OFFSET_BUCKET = 1 << 20
 # Largest position table broadcast to every task; above it the bucketed join runs.
 BROADCAST_POSITIONS = 200_000
+# Offsets per bucket when every message is joined to the commit that first covers it.
+READ_BUCKET = 1 << 12
 
 
 def positions(commits: DataFrame) -> DataFrame:
@@ -164,6 +166,54 @@ def commit_cadence(commits: DataFrame) -> DataFrame:
                  F.floor(F.max(gap) / 1000).cast("long").alias("max_gap_ms")))
 
 
+def first_reads(commits: DataFrame) -> DataFrame:
+    """When each group first committed past every offset, as ranges of offsets.
+
+    A commit counts only if no earlier one went as far. Those that count form a
+    staircase: the further the offset, the later the commit. Returns the group,
+    topic and partition with from_offset, to_offset (not included) and read_at,
+    which is null for the last range, offsets that the group has never read.
+    """
+    steps = commits.groupBy(*GROUP_KEY, "next_offset").agg(F.min("committed_at").alias("read_at"))
+    never = steps.select(*GROUP_KEY).distinct().select(
+        *GROUP_KEY, F.lit(2**63 - 1).alias("next_offset"), F.lit(None).cast("timestamp").alias("read_at"))
+    steps = (steps.unionByName(never).withColumn("down", -F.col("next_offset"))
+             .withColumn("sooner", -F.unix_micros("read_at")))
+    scanned = prior_max(with_parts(steps, GROUP_KEY, "down"), GROUP_KEY, "part", ["down"], "sooner")
+    stairs = scanned.where(F.col("read_at").isNull() | F.col("prior_max").isNull()
+                           | (F.col("sooner") > F.col("prior_max"))).drop("prior_max")
+    return neighbour(stairs, GROUP_KEY, "part", ["down"], "next_offset", "from_offset", "_has_lower",
+                     direction="next").select(
+        *GROUP_KEY, F.coalesce("from_offset", F.lit(-2**63)).alias("from_offset"),
+        F.col("next_offset").alias("to_offset"), "read_at")
+
+
+def read_delay(commits: DataFrame, messages: DataFrame, late_ms: int = 900_000) -> DataFrame:
+    """Per group, partition and hour: messages, unread and late ones, and the longest delay.
+
+    ``messages`` has topic, partition, offset and timestamp, each message once. A
+    message counts as read at the group's first commit past it; later resets don't
+    undo that. Ranges and messages meet by buckets of offsets, so no join key holds
+    more than a short stretch of the log.
+    """
+    bucket = F.floor(F.col("offset") / READ_BUCKET)
+    held = messages.groupBy(*PARTITION_KEY).agg(F.min(bucket).alias("low"), F.max(bucket).alias("high"))
+    first = F.greatest(F.floor(F.col("from_offset") / READ_BUCKET), "low")
+    last = F.least(F.floor((F.col("to_offset") - 1) / READ_BUCKET), "high")
+    ranges = (first_reads(commits).join(held, PARTITION_KEY)
+              .withColumn("first", first).withColumn("last", last).where("first <= last")
+              .withColumn("bucket", F.explode(F.sequence("first", "last")))
+              .drop("low", "high", "first", "last"))
+    waited = F.unix_micros("read_at") - F.unix_micros("timestamp")
+    delay = F.when(F.col("read_at").isNotNull(), (waited - F.pmod(waited, F.lit(1000))) / 1000).cast("long")
+    return (messages.withColumn("bucket", bucket).join(ranges, [*PARTITION_KEY, "bucket"])
+            .where("offset >= from_offset and offset < to_offset")
+            .withColumn("delay_ms", delay)
+            .groupBy(*GROUP_KEY, hour_of("timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("read_at").isNull()).alias("unread"),
+                 F.count_if(F.col("delay_ms") > late_ms).alias("late"), F.max("delay_ms").alias("max_delay_ms")))
+
+
 def next_commits(messages: DataFrame, group: str, topic: str) -> DataFrame:
     """The position a group commits after consuming ``topic`` to its end."""
     return (messages.where(F.col("topic") == topic)

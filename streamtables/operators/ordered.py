@@ -2,28 +2,40 @@
 
 A window ``partitionBy(key).orderBy(...)`` sends all rows of a key to one
 task. When one profile id holds a tenth (or a third) of all traffic, that task
-is the whole job. These helpers split each key's sequence into coarse buckets
-that follow the order (an hour of event or arrival time, a day of commits):
-
-1. the scan runs inside each (key, bucket), in parallel;
-2. one row per (key, bucket) carries the bucket's edge (its first or last
-   row, or its maximum), and a small window over those rows per key gives
-   what each bucket inherits from the buckets before or after it;
-3. a join on (key, bucket) adds the inherited value back.
-
-Step 2 handles one row per bucket, so it stays small however large a key is.
-Steps 1 and 3 read the same input twice, so the input is persisted (memory,
-spilling to disk; lost blocks are recomputed from lineage) and parsed once.
+is the whole job. These helpers split each key's sequence into parts that
+follow the order:
+
+1. ``with_parts`` sorts rows into ranges of about equal size, wherever they lie
+   in time, so a large key runs through many of them;
+2. the scan runs inside each (key, part), in parallel;
+3. one row per (key, part) carries the part's edge (its first or last row, or
+   its maximum), and a small window over those rows per key gives what each
+   part inherits from those before or after it;
+4. a join on (key, part) adds the inherited value back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamtables.session import staged
+
+
+def with_parts(df: DataFrame, key: Sequence[str], order: str, parts: int | None = None) -> DataFrame:
+    """Stage the rows with a column ``part`` that never falls along ``order`` within a key.
+
+    Parts are ranges of (key, order) that hold about as many rows each, as a
+    sample shows; rows equal in both stay together. ``parts`` sets their number;
+    by default it is the session's number of shuffle partitions, or fewer for
+    little data.
+    """
+    ranges = ([parts] if parts else []) + [*key, order]
+    return staged(df.repartitionByRange(*ranges).withColumn("part", F.spark_partition_id()),
+                  "ordered-parts")
+
 
 def prior_max(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str],
               value: str, out: str = "prior_max") -> DataFrame:
@@ -34,7 +46,6 @@ def prior_max(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
     order is total; pass a total order.
     """
     key = list(key)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     inside = Window.partitionBy(*key, bucket).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     scanned = df.withColumn("_inside", F.max(value).over(inside))
@@ -55,7 +66,6 @@ def neighbour(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
     no neighbour). ``bucket`` must be non-decreasing along ``order``.
     """
     key = list(key)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sort_key = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*key, bucket).orderBy(*order)
     wb = Window.partitionBy(*key).orderBy(bucket)
@@ -76,13 +86,3 @@ def neighbour(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
             .withColumn(exists_out, F.col(exists_out) | F.coalesce(F.col("_has_inherited"),
                                                                      F.lit(False)))
             .drop("_inherited", "_has_inherited"))
-
-
-def hour_bucket_of_millis(millis: Column) -> Column:
-    """Hour number of an epoch-milliseconds value: a bucket that follows time."""
-    return F.floor(millis / 3_600_000)
-
-
-def hour_bucket_of_timestamp(ts: Column) -> Column:
-    """Hour number of a timestamp: a bucket that follows arrival order."""
-    return F.floor(F.unix_seconds(ts) / 3600)

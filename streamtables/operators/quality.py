@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtables.functions.records import (RECORD_SCHEMA, is_blank, json_records_with_validity,
                                             parsed_elements)
-from streamtables.operators.ordered import (hour_bucket_of_millis, hour_bucket_of_timestamp,
-                                            neighbour, prior_max)
+from streamtables.operators.ordered import neighbour, prior_max, with_parts
 from streamtables.sources.envelopes import epoch_millis, hour_of, utf8_text
 
 MESSAGE_KEY = ["partition", "offset"]
@@ -118,11 +117,10 @@ def out_of_order_arrivals(records: DataFrame) -> DataFrame:
 
     ``prior_max`` is the largest time among the id's valid records earlier in
     arrival order (arrival timestamp, partition, offset, item). The scan is
-    split by arrival hour so a hot id does not serialise the job.
+    split into parts of arrival time, so a hot id does not serialise the job.
     """
-    valid = valid_records(records).withColumn("_bucket",
-                                              hour_bucket_of_timestamp(F.col("timestamp")))
-    scanned = prior_max(valid, ["id"], "_bucket", ARRIVAL_ORDER, "time")
+    valid = valid_records(records).select(*RECORD_KEY, "timestamp", "id", "time")
+    scanned = prior_max(with_parts(valid, ["id"], "timestamp"), ["id"], "part", ARRIVAL_ORDER, "time")
     return (scanned.where(F.col("time") < F.col("prior_max"))
             .select(*RECORD_KEY, "id", "time", "prior_max"))
 
@@ -135,11 +133,11 @@ def name_change_history(records: DataFrame) -> DataFrame:
     (null equals null); ``valid_to`` is the next stretch's start.
     """
     order = ["time", *ARRIVAL_ORDER]
-    valid = valid_records(records).withColumn("_bucket", hour_bucket_of_millis(F.col("time")))
-    with_prev = neighbour(valid, ["id"], "_bucket", order, "name", "_prev_name", "_has_prev")
+    valid = with_parts(valid_records(records).select("id", "name", *order), ["id"], "time")
+    with_prev = neighbour(valid, ["id"], "part", order, "name", "_prev_name", "_has_prev")
     starts = with_prev.where(~F.col("_has_prev") | ~F.col("name").eqNullSafe(F.col("_prev_name")))
-    with_next = neighbour(starts.select("id", "name", *ARRIVAL_ORDER, "time", "_bucket"),
-                          ["id"], "_bucket", order, "time", "valid_to", "_has_next",
+    with_next = neighbour(starts.select("id", "name", *ARRIVAL_ORDER, "time", "part"),
+                          ["id"], "part", order, "time", "valid_to", "_has_next",
                           direction="next")
     return with_next.select("id", "name", F.col("time").alias("valid_from"), "valid_to")
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.functions.records import compact_update_json
-from streamtables.operators import latest, offsets, tables
+from streamtables.functions.records import compact_update_json, envelope_records
+from streamtables.operators import dumps, latest, offsets, tables
+from streamtables.operators.catch_up import catch_up
 from streamtables.plans import topic_reports as reports
 from streamtables.plans.text_reports import kv_lines, text_files
 from streamtables.session import fresh_dir, fresh_name
@@ -84,6 +85,29 @@ def snapshot_upsert_merge(spark: SparkSession, folder: str, reruns: int = 0) ->
     return tables.scan(spark, name).select("id", "name", "maxtime")
 
 
+def snapshot_catch_up(spark: SparkSession, folder: str, group: str = "snapshot-writer",
+                      topic: str = reports.UPDATES) -> DataFrame:
+    """Merge what the group has not read yet into the stored snapshot, then commit its positions."""
+    name, commits = fresh_name("profile_snapshot"), fresh_name("consumer_commits")
+    root = fresh_dir(spark, "snapshot-versions")
+    none_read = spark.createDataFrame([], "group_id string, topic string, partition int, next_offset long")
+    tables.replace_with_version(reports.table(spark, folder, "profile_snapshot").select(
+        "id", "name", "maxtime"), name, root, none_read)
+    (reports.table(spark, folder, "consumer_commits")
+     .select("group_id", "topic", "partition", "next_offset", "committed_at")
+     .write.format("parquet").saveAsTable(commits))
+    catch_up(reports.topic_messages(spark, folder, topic, once=False), envelope_records, name, root,
+             commits, group, reports.RECORD_ID)
+    return tables.scan(spark, name)
+
+
+def kv_incremental_load(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Load each key/value dump once, however many files carry it; scan the table."""
+    name = name or fresh_name("kv_loaded")
+    dumps.load_new_dumps(kv_lines(spark, folder), name, fresh_dir(spark, "kv-loads"))
+    return tables.scan(spark, name).select("key", "value")
+
+
 def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid records to a clean table and the rest to a quarantine table."""
     clean, bad = reports.quarantine_split(spark, folder)

@@ -423,6 +423,62 @@ SELECT id, count(*) AS records, count(*) FILTER (WHERE lag_ms > 5000) AS late,
        count(*) FILTER (WHERE lag_ms < 0) AS future, max(lag_ms) AS max_lag_ms
 FROM l GROUP BY id""",
 
+    "event_profile_as_of": """
+WITH e AS (SELECT * FROM (""" + EVENTS_CTE + """ SELECT * FROM ev)),
+u AS (SELECT * FROM (""" + records_cte() + """ SELECT * FROM valid)
+      QUALIFY row_number() OVER (PARTITION BY id, time ORDER BY "timestamp" DESC, "partition" DESC,
+                                 "offset" DESC, item DESC) = 1)
+SELECT e."partition", e."offset", e.id, e.time, e.name, u.name AS profile_name, u.time AS profile_time
+FROM e LEFT JOIN u ON u.id = e.id AND u.time = (
+  SELECT max(time) FROM u AS o WHERE o.id = e.id AND o.time <= """ + _floor_div("epoch_us(e.time)", 1000) + """)""",
+
+    "profile_activity_sessions": records_cte() + """
+, o AS (SELECT id, time, lag(time) OVER w AS prev FROM valid WINDOW w AS (PARTITION BY id ORDER BY time)),
+n AS (SELECT id, time, sum((prev IS NULL OR time::HUGEINT - prev > 1800000)::INT)
+                         OVER (PARTITION BY id ORDER BY time) AS session FROM o)
+SELECT id, min(time) AS session_start, max(time) AS session_end, count(*) AS records
+FROM n GROUP BY id, session""",
+
+    "snapshot_churn": """
+WITH h AS (SELECT epoch_us(window_end) // 15000000 AS e, id, list(DISTINCT {'n': name, 't': maxtime}
+                                                            ORDER BY {'n': name, 't': maxtime}) AS s
+           FROM (""" + _HISTORY + """) GROUP BY ALL),
+last AS (SELECT max(epoch_us("timestamp")) // 15000000 + 1 AS e FROM envelopes WHERE topic = 'profile_updates'),
+b AS (SELECT coalesce(x.e, y.e + 1) AS e, x.s AS new, y.s AS old
+      FROM h x FULL JOIN h y ON x.id = y.id AND x.e = y.e + 1)
+SELECT """ + _ts_ms("e * 15000") + """ AS window_end, count(*) FILTER (old IS NULL) AS added,
+       count(*) FILTER (new IS NULL) AS removed, count(*) FILTER (new <> old) AS changed,
+       count(*) FILTER (new = old) AS unchanged
+FROM b WHERE e <= (SELECT e FROM last) GROUP BY e""",
+
+    "consumer_read_delay": """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM envelopes),
+c AS (SELECT DISTINCT group_id, topic, "partition", next_offset, committed_at FROM consumer_commits),
+g AS (SELECT DISTINCT group_id, topic, "partition" FROM c),
+r AS (SELECT g.group_id, m.*, (SELECT min(committed_at) FROM c WHERE c.group_id = g.group_id AND c.topic = m.topic
+        AND c."partition" = m."partition" AND c.next_offset > m."offset") AS read_at
+      FROM g JOIN m ON g.topic = m.topic AND g."partition" = m."partition"),
+d AS (SELECT *, """ + _floor_div('epoch_us(read_at) - epoch_us("timestamp")', 1000) + """ AS delay FROM r)
+SELECT group_id, topic, "partition", """ + _hour('"timestamp"') + """ AS hour, count(*) AS messages,
+       count(*) FILTER (read_at IS NULL) AS unread, count(*) FILTER (delay > 900000) AS late, max(delay) AS max_delay_ms
+FROM d GROUP BY 1, 2, 3, 4""",
+
+    "snapshot_catch_up": records_cte() + """
+, c AS (SELECT "partition", arg_max(next_offset, (committed_at, next_offset)) AS at FROM consumer_commits
+        WHERE group_id = 'snapshot-writer' AND topic = 'profile_updates' GROUP BY 1),
+n AS (SELECT valid.* FROM valid LEFT JOIN c USING ("partition") WHERE c.at IS NULL OR "offset" >= c.at),
+a AS (SELECT id, name, maxtime FROM profile_snapshot WHERE id IN (SELECT id FROM n)
+      UNION ALL SELECT id, name, time FROM n)
+SELECT * FROM profile_snapshot WHERE id NOT IN (SELECT id FROM n)
+UNION ALL
+SELECT a.* FROM a JOIN (SELECT id, max(maxtime) AS t FROM a GROUP BY id) m ON a.id = m.id AND a.maxtime = m.t""",
+
+    "kv_incremental_load": KV_CTE + """
+
+SELECT key, value FROM kv WHERE path IN (
+  SELECT min(path) FROM (SELECT path, list({'n': line_no, 'l': line} ORDER BY line_no) AS content
+                         FROM kv_lines GROUP BY path) GROUP BY content)""",
+
     "out_of_order_arrivals": records_cte() + """
 , o AS (SELECT *, max(time) OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset",
                                   item ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session needs for the jobs in this package, as key -> value.
 RECOMMENDED_CONF = {
@@ -67,3 +67,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new catalog table name for one run of a job."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table of its own under the shared root and read it back.
+
+    For rows that a job reads several times: they are computed once, survive lost
+    executors and take no executor memory. The folder may be removed once the
+    job's result is stored.
+    """
+    folder = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
