@@ -1,16 +1,16 @@
 """SentencePiece encoding and decoding of texts of any length.
 
-A text is encoded as the sequence of pieces with the largest sum of scores, as
-unigram models define it; a model file of another kind is used for its pieces
-and scores. Characters outside the vocabulary become byte pieces.
-
-Texts are cut into chunks that are solved side by side. No piece reaches past a
-space that follows a word, so a cut there separates the halves. Where a long
-stretch has no such place, the last piece of a chunk may reach into the next one
-by some characters, the boundary state. Such chunks first give a matrix of best
-scores from every entry state to every exit state. Matrices combine associatively
-under (max, +), in a scan that fixes all boundary states; then each chunk is
-traced back on its own.
+Gives the pieces that the library gives for a BPE model. Such a sequence is known
+by its neighbours: every two adjacent pieces, encoded alone, give themselves again,
+and no other sequence over the text has that property. So each pair of pieces
+scores 0 or minus infinity, and the one sequence that scores 0 is looked for.
+
+No piece reaches past a space that follows a word, so words are solved apart and
+remembered. A long stretch without such a space is cut into chunks. At each cut
+lie some pieces that may cover it, the boundary states. A chunk gives a matrix of
+the scores from every state at its begin to every state at its end. Matrices
+combine associatively under (max, +), in a scan that fixes all boundary states;
+then each chunk is traced on its own.
 """
 
 from __future__ import annotations
@@ -18,240 +18,205 @@ from __future__ import annotations
 import functools
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from streamtables.llm.batches import slices, texts_of
 
-CHUNK = 96  # characters
+CHUNK = 4096  # characters
 SPACE = "▁"
-NONE = -1e30
-TABLE_BITS = 20
+APART = "\uE000"  # a character for private use, in no piece
+EDGE = -1  # stands before the first piece, and for characters without a piece
 WORD_SPACE = re.compile("(?<=[^ ]) ")
-REMEMBERED = 400_000  # parts of texts, about 250 bytes each
-SOLVED_TOGETHER = 1 << 19  # characters
+REMEMBERED_BYTES = 48 << 20  # for words used lately, and as much for those used before
+REMEMBERED_PAIRS = 1 << 20
+LONG_WORD = 64  # characters
+MORE = -2
+State = tuple[int, int, int]  # where a piece begins and ends, and its id
 
 
-class PieceTrie:
-    """The pieces of a model as a trie over characters, with its edges in a hash table."""
+class Pieces:
+    """The pieces of a model, and which of them may stand side by side."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        model = SentencePieceProcessor(model_file=path)
-        self.pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
-        self.byte_ids = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
+        self.model = SentencePieceProcessor(model_file=path)
+        every, model = range(self.model.vocab_size()), self.model
+        self.names = [model.id_to_piece(i) for i in every]
+        self.byte_ids = {int(self.names[i][3:5], 16): i for i in every if model.is_byte(i)}
         self.id_bytes = {i: b for b, i in self.byte_ids.items()}
-        usable = [i for i in range(len(self.pieces)) if not (
-            model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.known: dict[str, bytes] = {}
-        edges: dict[int, int] = {}
-        ends: dict[int, int] = {}
-        for i in usable:
-            node = 0
-            for char in self.pieces[i]:
-                node = edges.setdefault(node << 21 | ord(char), len(edges) + 1)
-            ends[node] = i
-        self.reach = max(len(self.pieces[i]) for i in usable)
-        self.ids = np.full(len(edges) + 1, -1, np.int32)
-        self.ids[list(ends)] = list(ends.values())
-        scores = np.array([model.get_score(i) for i in range(len(self.pieces))])
-        self.scores = np.where(self.ids >= 0, scores[self.ids], NONE)
-        self.unknown = scores[usable].min() - 10
+        self.ids = {self.names[i]: i for i in every if not (
+            model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        self.reach = max(map(len, self.ids))
+        # Every beginning of a piece, with the id of the piece that it is or MORE.
+        self.begun = {p[:k]: MORE for p in self.ids for k in range(1, len(p))} | self.ids
         # Whether a space can only begin a piece, or follow other spaces.
-        self.spaces_lead = all(SPACE not in self.pieces[i].lstrip(SPACE) for i in usable)
-        self.keys, self.nodes = np.full(1 << TABLE_BITS, -1), np.zeros(1 << TABLE_BITS, np.int32)
-        for key, node in edges.items():
-            at = int(self._slot(np.array([key]))[0])
-            while self.keys[at] >= 0:
-                at = (at + 1) % len(self.keys)
-            self.keys[at], self.nodes[at] = key, node
-
-    @staticmethod
-    def _slot(keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-    def step(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
-        """The child of each node by its character, or 0."""
-        keys = nodes.astype(np.int64) << 21 | chars
-        at = self._slot(keys)
-        there = self.keys[at]
-        out = np.where(there == keys, self.nodes[at], 0)
-        left = np.flatnonzero((there != keys) & (there >= 0))
-        while len(left):
-            at[left] = (at[left] + 1) % len(self.keys)
-            there = self.keys[at[left]]
-            out[left[there == keys[left]]] = self.nodes[at[left[there == keys[left]]]]
-            left = left[(there != keys[left]) & (there >= 0)]
-        return out
+        self.spaces_lead = all(SPACE not in piece.lstrip(SPACE) for piece in self.ids)
+        self.lead = len(model.encode(APART))
+        self.pairs: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}  # solved words used lately, and those used before
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def fit(self, left: int, right: int) -> bool:
+        """Whether two pieces, encoded as one text, give themselves again."""
+        key = left << 32 | right
+        found = self.pairs.get(key)
+        if found is None:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
+                self.pairs.clear()
+            text = (self.names[left] if left != EDGE else "") + self.names[right]
+            want = [left, right] if left != EDGE else [right]
+            # The library puts a space before a text; no piece joins it to the text behind APART.
+            ids = self.model.encode(APART + text.replace(SPACE, " "))
+            found = self.pairs[key] = ids[self.lead:] == want
+        return found
+
+    def at(self, text: str, begin: int) -> list[tuple[int, int]]:
+        """End and id of every piece that begins at a place; one character without a piece has EDGE."""
+        found = [] if text[begin] in self.ids else [(begin + 1, EDGE)]
+        for end in range(begin + 1, len(text) + 1):
+            piece = self.begun.get(text[begin:end])
+            if piece is None:
+                break
+            if piece != MORE:
+                found.append((end, piece))
+        return found
 
 
 @functools.lru_cache(maxsize=1)
-def trie(path: str) -> PieceTrie:
-    return PieceTrie(path)
-
-
-def cut(chars: np.ndarray, safe: bool) -> list[int]:
-    """Ends of the chunks of a text: after CHUNK characters, at a space after a word if one follows soon."""
-    space = chars == ord(SPACE)
-    places = np.flatnonzero(space[1:] & ~space[:-1]) + 1 if safe else np.empty(0, np.int64)
-    ends, at = [], 0
-    while at + CHUNK < len(chars):
-        next_one = np.searchsorted(places, at + CHUNK)
-        near = next_one < len(places) and places[next_one] <= at + 4 * CHUNK
-        at = int(places[next_one]) if near else at + CHUNK
-        ends.append(at)
-    return [*ends, len(chars)]
+def pieces_of(path: str) -> Pieces:
+    return Pieces(path)
 
 
-def relax(model: PieceTrie, chars: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> tuple[
-        np.ndarray, np.ndarray, np.ndarray]:
-    """Best scores from each row's start to all its positions, with the last piece's length and id.
+def trace(model: Pieces, text: str, entry: State, leave: State | None = None) -> list[State]:
+    """The pieces after ``entry``, up to and with ``leave``; without it, to the end of the text.
 
-    Rows hold a chunk of ``lengths`` characters, those after it, and zeros. Pieces
-    begin inside the chunk and may end up to ``reach - 1`` characters after it.
+    Only one sequence of fitting pieces leads from ``entry`` to any place.
     """
-    n, size = chars.shape
-    best = np.full((size + 1, n), NONE, np.float64)
-    back, last = np.zeros((size + 1, n), np.int16), np.full((size + 1, n), -1, np.int32)
-    best[starts, np.arange(n)] = 0
-    columns = chars.T.copy()
-    for at in range(int(lengths.max(initial=0))):
-        rows = np.flatnonzero((best[at] > NONE) & (at < lengths))
-        nodes, base = np.zeros(len(rows), np.int32), best[at, rows]
-        for ahead in range(at, min(at + model.reach, size)):
-            nodes = model.step(nodes, columns[ahead, rows])
-            scores = np.where(nodes > 0, model.scores[nodes], NONE)
-            if ahead == at:
-                scores = np.where((scores == NONE) & (columns[at, rows] > 0), model.unknown, scores)
-            total = base + scores
-            better = np.flatnonzero((scores > NONE) & (total > best[ahead + 1, rows]))
-            found = rows[better]
-            best[ahead + 1, found], back[ahead + 1, found] = total[better], ahead + 1 - at
-            last[ahead + 1, found] = model.ids[nodes[better]]
-            alive = nodes > 0
-            rows, nodes, base = rows[alive], nodes[alive], base[alive]
-            if not len(rows):
-                break
-    return best, back, last
+    stop = leave[1] if leave else len(text)
+    last = {entry[1]: entry}
+    begun, pairs, size = model.begun.get, model.pairs.get, len(text) + 1
+    for begin in range(entry[1], leave[0] + 1 if leave else stop):
+        if begin in last:
+            left = last[begin][2]
+            for end in range(begin + 1, size):
+                piece = begun(text[begin:end])
+                if piece is None:
+                    break
+                if piece != MORE:
+                    fits = pairs(left << 32 | piece)
+                    if fits or fits is None and model.fit(left, piece):
+                        last[end] = (begin, end, piece)
+            if text[begin] not in model.ids:
+                last[begin + 1] = (begin, begin + 1, EDGE)
+    out, at = [], leave or last[stop]
+    while at[1] > entry[1]:
+        out.append(at)
+        at = last[at[0]]
+    return out[::-1]
+
+
+def states(model: Pieces, text: str, place: int) -> list[State]:
+    """All pieces that end at a place or reach over it."""
+    return [(begin, end, piece) for begin in range(max(0, place - model.reach), place)
+            for end, piece in model.at(text, begin) if end >= place]
+
+
+def transfer(model: Pieces, text: str, entries: list[State], exits: list[State], stop: int) -> np.ndarray:
+    """Whether fitting pieces lead from each entry of a chunk to each exit at its end ``stop``."""
+    # For each place and the piece that ends there, the entries that lead to it, one bit each.
+    reached: dict[int, dict[int, int]] = defaultdict(dict)
+    for i, (_, end, piece) in enumerate(entries):
+        reached[end][piece] = reached[end].get(piece, 0) | 1 << i
+    found = dict.fromkeys(exits, 0)
+    for begin in range(min(end for _, end, _ in entries), stop):
+        here = reached.pop(begin, None)
+        for end, piece in model.at(text, begin) if here else ():
+            sources = 0
+            for left, bits in here.items():
+                if piece == EDGE or model.fit(left, piece):
+                    sources |= bits
+            if end >= stop:
+                found[begin, end, piece] |= sources
+            elif sources:
+                reached[end][piece] = reached[end].get(piece, 0) | sources
+    return np.array([[found[e] >> i & 1 for e in exits] for i in range(len(entries))], bool)
 
 
 def scan(matrices: np.ndarray) -> np.ndarray:
-    """All prefix products of (max, +) matrices, in a logarithmic number of steps."""
-    out, step = matrices.copy(), 1
+    """All prefix products of matrices of 0 (false) and 1 (true), in a logarithmic number of steps.
+
+    With scores of minus infinity and 0 in their place, this is their (max, +) product.
+    """
+    out, step = matrices.astype(np.float32), 1
     while step < len(out):
-        out[step:] = (out[:-step, :, :, None] + out[step:, None, :, :]).max(axis=2)
+        out[step:] = out[:-step] @ out[step:] > 0
         step *= 2
-    return out
-
-
-def boundary_states(model: PieceTrie, chars: np.ndarray, ends: list[int]) -> list[int]:
-    """For chunks with no safe cut between them, how far a piece reaches past each end."""
-    reach, begins = model.reach, [0, *ends[:-1]]
-    rows, lengths = _rows(chars, begins, ends, reach - 1)
-    entries = np.tile(np.arange(reach), len(ends))
-    best, _, _ = relax(model, rows.repeat(reach, axis=0), lengths.repeat(reach), entries)
-    exits = lengths.repeat(reach)[:, None] + np.arange(reach)
-    exits = np.minimum(exits, len(best) - 1)
-    matrices = best[exits, np.arange(len(exits))[:, None]].reshape(len(ends), reach, reach)
-    forward = scan(matrices)[:, 0]  # from the very start to each exit state
-    states = [0]
-    for k in range(len(ends) - 1, 0, -1):
-        states.append(int((forward[k - 1] + matrices[k, :, states[-1]]).argmax()))
-    return states[::-1]
-
-
-def _rows(chars: np.ndarray, begins: list[int], ends: list[int], more: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks as rows of equal width, each with ``more`` characters after it."""
-    lengths = np.subtract(ends, begins)
-    at = np.array(begins)[:, None] + np.arange(int(lengths.max(initial=0)) + more)
-    inside = (at < np.array(ends)[:, None] + more) & (at < len(chars))
-    return np.where(inside, chars[np.minimum(at, len(chars) - 1)], 0), lengths
-
-
-def solve(model: PieceTrie, texts: list[str]) -> list[np.ndarray]:
-    """Piece ids of each text, in which spaces are written as in pieces."""
-    chars = [np.frombuffer(t.encode("utf-32-le", "replace"), np.uint32).astype(np.int64) for t in texts]
-    whole = np.concatenate([np.empty(0, np.int64), *chars])
-    begins, stops, owners, offset = [], [], [], 0
-    for i, own in enumerate(chars):
-        if 0 < len(own) <= CHUNK:
-            begins.append(offset)
-            stops.append(offset + len(own))
-            owners.append(i)
-            offset += len(own)
-        elif len(own):
-            ends = cut(own, model.spaces_lead)
-            starts, shift = [0, *ends[:-1]], [0] * len(ends)
-            safe = [model.spaces_lead and e < len(own) and own[e] == ord(SPACE) and own[e - 1] != ord(SPACE)
-                    for e in ends]
-            first = 0
-            for k, is_safe in enumerate(safe):
-                if is_safe or k == len(ends) - 1:
-                    if k > first:  # a run of chunks that pieces may connect
-                        part = own[starts[first]:ends[k]]
-                        shift[first:k + 1] = boundary_states(
-                            model, part, [e - starts[first] for e in ends[first:k + 1]])
-                    first = k + 1
-            moved = [e + s for e, s in zip(ends, shift)]
-            begins += [offset + b for b in [0, *moved[:-1]]]
-            stops += [offset + e for e in moved]
-            owners += [i] * len(ends)
-            offset += len(own)
-    if not begins:
-        return [np.empty(0, np.uint32) for _ in texts]
-    rows, lengths = _rows(whole, begins, stops, 0)
-    _, back, last = relax(model, rows, lengths, np.zeros(len(rows), np.int64))
-    found: list[list[int]] = [[] for _ in texts]
-    at, every = lengths.copy(), np.arange(len(rows))
-    steps = []
-    while at.any():
-        ids = np.where(at > 0, last[at, every], -2)
-        steps.append(np.where(ids == -1, -3 - rows[every, at - 1], ids))
-        at = at - np.where(at > 0, back[at, every], 0)
-    for owner, ids in zip(owners, np.array(steps[::-1]).T):
-        found[owner] += ids[ids != -2].tolist()
-    return [np.array(_with_bytes(model, ids), np.uint32) for ids in found]
-
-
-def encode(model: PieceTrie, texts: list[str]) -> list[bytes]:
-    """Piece ids of each text as little-endian unsigned 32-bit integers; an empty text has none.
-
-    Parts between safe cuts are solved once and remembered, up to a bound.
+    return out > 0
+
+
+def solve(model: Pieces, text: str, chunk: int = CHUNK) -> list[State]:
+    """The pieces of a text in which spaces are written as in pieces."""
+    start = (0, 0, EDGE)
+    if len(text) <= 2 * chunk:
+        return trace(model, text, start) if text else []
+    places = [*range(chunk, len(text) - model.reach, chunk), len(text)]
+    lines = [[start], *(states(model, text, place) for place in places)]
+    size = max(map(len, lines))
+    matrices = np.zeros((len(places), size, size), bool)
+    for k, place in enumerate(places):
+        matrices[k, :len(lines[k]), :len(lines[k + 1])] = transfer(
+            model, text, lines[k], lines[k + 1], place)
+    forward = scan(matrices)[:, 0]  # from the start of the text to each state
+    chosen = [lines[-1][int(forward[-1].argmax())]]
+    at = int(forward[-1].argmax())
+    for k in range(len(places) - 1, 0, -1):
+        at = int((forward[k - 1] & matrices[k, :, at]).argmax())
+        chosen.append(lines[k][at])
+    route = [start, *chosen[::-1]]
+    return [piece for entry, leave in zip(route, route[1:]) for piece in trace(model, text, entry, leave)]
+
+
+def _ids(model: Pieces, word: str) -> bytes:
+    """Piece ids of a word and the space before it; characters without a piece become byte pieces."""
+    text = SPACE + word.replace(" ", SPACE)
+    out = array("I")
+    for begin, _, piece in solve(model, text):
+        if piece == EDGE:
+            out.extend(model.byte_ids[b] for b in text[begin].encode("utf-8", "replace"))
+        else:
+            out.append(piece)
+    return out.tobytes()
+
+
+def encode(model: Pieces, text: str) -> bytes:
+    """Piece ids of a text as little-endian unsigned 32-bit integers; an empty text has none.
+
+    The character that stands for a space in pieces counts as a space, as in the library.
     """
-    if len(model.known) > REMEMBERED:
-        model.known.clear()
-    cuts = [[] if not t else WORD_SPACE.split(t) if model.spaces_lead else [t] for t in texts]
-    fresh = sorted(set().union(*cuts).difference(model.known), key=len)  # rows of like width
-    held = 0
-    group: list[str] = []
-    for word in [*fresh, None]:
-        if word is None or held > SOLVED_TOGETHER:
-            for known, ids in zip(group, solve(model, [SPACE + w.replace(" ", SPACE) for w in group])):
-                model.known[known] = ids.tobytes()
-            group, held = [], 0
-        if word is not None:
-            group.append(word)
-            held += len(word) + 1
-    return [b"".join(map(model.known.__getitem__, words)) for words in cuts]
-
-
-def _with_bytes(model: PieceTrie, ids: list[int]) -> Iterable[int]:
-    """Replace characters outside the vocabulary, given as -3 - code, by byte pieces."""
-    if min(ids, default=0) >= 0:
-        return ids
-    return [x for i in ids for x in ([i] if i >= 0 else [
-        model.byte_ids[b] for b in chr(-3 - i).encode("utf-8", "replace")])]
-
-
-def decode(model: PieceTrie, ids: Iterable[int]) -> str:
+    out, text = [], text.replace(SPACE, " ")
+    for word in [] if not text else WORD_SPACE.split(text) if model.spaces_lead else [text]:
+        ids = model.words.get(word)
+        if ids is None:
+            ids = model.older.get(word) or _ids(model, word)
+            if len(word) <= LONG_WORD:
+                model.words[word] = ids
+                model.held += 200 + 2 * len(word) + len(ids)
+                if model.held > REMEMBERED_BYTES:
+                    model.words, model.older, model.held = {}, model.words, 0
+        out.append(ids)
+    return b"".join(out)
+
+
+def decode(model: Pieces, ids: Iterable[int]) -> str:
     """The text of some piece ids, without the space put before it."""
-    out = b"".join([bytes([model.id_bytes[i]]) if i in model.id_bytes else model.pieces[i].encode()
+    out = b"".join([bytes([model.id_bytes[i]]) if i in model.id_bytes else model.names[i].encode()
                     for i in ids])
     return out.decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
@@ -260,9 +225,9 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit) of every document; null texts have none."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = [t.decode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+            texts = (t.decode("utf-8", "replace") for t in batch.column("text").to_pylist())
             yield pa.record_batch([batch.column("doc_id"), pa.array(
-                encode(trie(model_file), texts), pa.binary())], ["doc_id", "ids"])
+                [encode(pieces_of(model_file), t) for t in texts], pa.binary())], ["doc_id", "ids"])
 
     return texts_of(docs).mapInArrow(run, "doc_id long, ids binary")
 
@@ -272,7 +237,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([*batch.columns, pa.array(
-                [decode(trie(model_file), array("I", ids)) for ids in batch.column("ids").to_pylist()],
+                [decode(pieces_of(model_file), array("I", ids)) for ids in batch.column("ids").to_pylist()],
                 pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")

@@ -117,19 +117,37 @@ def test_perfect_hash_numbers_each_key_once():
     assert sorted(line_dedup.PerfectHash.build(a, b)(a, b)) == list(range(5000))
 
 
-def test_pieces_have_the_best_total_score_and_decode(odd_documents):
+def test_pieces_are_those_of_the_library(odd_documents):
+    from sentencepiece import SentencePieceProcessor
+
     file = queries.tokenizer_file("piece_bpe_32k.model")
-    decoded = segmentation.decode_documents(segmentation.encode_documents(odd_documents, file), file)
+    library_model = SentencePieceProcessor(model_file=file)
+    encoded = segmentation.encode_documents(odd_documents, file)
+    assert [np.frombuffer(r.ids, np.uint32).tolist() for r in encoded.orderBy("doc_id").collect()] == [
+        library_model.encode(t or "") for t in ODD]
+    decoded = segmentation.decode_documents(encoded, file)
     assert [r.text for r in decoded.orderBy("doc_id").collect()] == [t or "" for t in ODD]
-    model, draw = segmentation.trie(file), random.Random(4)
-    score = {model.pieces[i]: s for i, s in zip(model.ids, model.scores) if i >= 0}
-    for text in ["".join(draw.choices("abethings", k=n)) for n in (3, 97, 700)]:  # no safe cut inside
-        best = [0.0] + [-math.inf] * (len(text) + 1)
-        for end in range(1, len(text) + 2):
-            for at in range(max(0, end - model.reach), end):
-                best[end] = max(best[end], best[at] + score.get(f"▁{text}"[at:end], -math.inf))
-        ids = np.frombuffer(segmentation.encode(model, [text])[0], np.uint32)
-        assert sum(score[model.pieces[i]] for i in ids) == pytest.approx(best[-1])
+    assert segmentation.encode_documents(odd_documents.limit(0), file).count() == 0
+
+
+def test_chunks_of_a_long_word_give_the_same_pieces():
+    from sentencepiece import SentencePieceProcessor
+
+    file, draw = queries.tokenizer_file("piece_bpe_32k.model"), random.Random(4)
+    model, library_model = segmentation.pieces_of(file), SentencePieceProcessor(model_file=file)
+    for n in (31, 200, 3000):
+        text = "".join(draw.choices("abethings日本語𝄞▁ ", k=n))
+        found = segmentation.solve(model, "▁" + text.replace(" ", "▁"), chunk=20)
+        plain = [i for i in library_model.encode(text) if i not in model.id_bytes]
+        assert [piece for _, _, piece in found if piece != segmentation.EDGE] == plain
+
+
+def test_language_needs_a_clear_lead_at_every_length(spark):
+    known = {"x": b"the cat sat on the mat " * 90, "y": b"der hund lief um das haus " * 90}
+    texts = ["the cat sat", "the cat sat on the mat " * 3000, "".join(random.Random(1).choices("qjzkvw", k=60_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language.predict_language(docs, known, min_margin=0.002).orderBy("doc_id").collect()
+    assert [r.lang_accepted for r in found] == [True, True, False]
 
 
 def test_nearest_vectors_match_brute_force(spark):
