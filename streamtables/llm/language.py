@@ -22,7 +22,6 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_ROWS = 400  # distinct labelled texts drawn per language, on average
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
-SHORT = 100  # bytes of plain text; shorter texts give no margin to judge by
 LEVEL = 6
 BLOCK_BYTES = 16 << 10
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
@@ -82,37 +81,37 @@ def predict_language(docs: DataFrame, dictionaries: dict[str, bytes],
     lang_score is the share by which the best dictionary beats the second best
     (0 to 1; 1 if only one language is known). lang_pred is ``und``, with score
     0, for null texts, texts without a letter, and if no language is known; it
-    is not accepted then, nor when the score is below ``min_margin``, unless the
-    text is too short to show a margin. Ties go to the first language of
-    ``dictionaries``. Columns of those names in ``docs`` are replaced.
+    is not accepted then, nor when its lead is below ``min_margin`` of the second
+    best size. Sizes are whole bytes, so a lead counts as one byte more than it
+    shows. Ties go to the first language of ``dictionaries``. Columns of those
+    names in ``docs`` are replaced.
     """
     names = list(dictionaries)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packers = compressors(dictionaries)
         for texts in batches:
-            best, scores, short = [], [], []
+            best, scores, clear = [], [], []
             for text in texts:
-                data = plain(text.as_py())
-                sizes = compressed_sizes(data, packers)
+                sizes = compressed_sizes(plain(text.as_py()), packers)
                 at = int(sizes.argmin())
-                second = np.delete(sizes, at).min() if len(sizes) > 1 else None
+                second = np.delete(sizes, at).min() if len(sizes) > 1 else np.inf
                 best.append(names[at])
-                short.append(len(data) < SHORT)
-                scores.append(1.0 if second is None else float(1 - sizes[at] / second))
+                scores.append(float(1 - sizes[at] / second))
+                clear.append(bool(second == np.inf or second - sizes[at] + 1 >= min_margin * second))
             yield pa.StructArray.from_arrays(
                 [pa.array(best, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(short, pa.bool_())], ["lang", "score", "short"])
+                 pa.array(clear, pa.bool_())], ["lang", "score", "clear"])
 
     rest = docs.drop("lang_pred", "lang_score", "lang_accepted")
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not names:
         return rest.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0),
                                  "lang_accepted": F.lit(False)})
-    predict = F.arrow_udf(run, "lang string, score double, short boolean")
+    predict = F.arrow_udf(run, "lang string, score double, clear boolean")
     found = predict(F.when(letters, F.col("text")).otherwise(""))
     return rest.withColumn("_found", found).select(
         *rest.columns,
         F.when(letters, F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(letters, F.col("_found.score")).otherwise(0.0).alias("lang_score"),
-        (letters & ((F.col("_found.score") >= min_margin) | F.col("_found.short"))).alias("lang_accepted"))
+        (letters & F.col("_found.clear")).alias("lang_accepted"))
