@@ -32,7 +32,7 @@ SPACE = "▁"
 APART = "\uE000"  # a character for private use, in no piece
 EDGE = -1  # stands before the first piece, and for characters without a piece
 WORD_SPACE = re.compile("(?<=[^ ]) ")
-REMEMBERED_BYTES = 48 << 20  # for words used lately, and as much for those used before
+REMEMBERED_BYTES = 72 << 20  # for words used lately, and as much for those used before
 REMEMBERED_PAIRS = 1 << 20
 LONG_WORD = 64  # characters
 MORE = -2
@@ -97,29 +97,29 @@ def pieces_of(path: str) -> Pieces:
 def trace(model: Pieces, text: str, entry: State, leave: State | None = None) -> list[State]:
     """The pieces after ``entry``, up to and with ``leave``; without it, to the end of the text.
 
-    Only one sequence of fitting pieces leads from ``entry`` to any place.
+    Only one sequence of fitting pieces leads there. Long pieces are tried first; where
+    none fits, the last one is given up for good.
     """
-    stop = leave[1] if leave else len(text)
-    last = {entry[1]: entry}
-    begun, pairs, size = model.begun.get, model.pairs.get, len(text) + 1
-    for begin in range(entry[1], leave[0] + 1 if leave else stop):
-        if begin in last:
-            left = last[begin][2]
-            for end in range(begin + 1, size):
-                piece = begun(text[begin:end])
-                if piece is None:
-                    break
-                if piece != MORE:
-                    fits = pairs(left << 32 | piece)
-                    if fits or fits is None and model.fit(left, piece):
-                        last[end] = (begin, end, piece)
-            if text[begin] not in model.ids:
-                last[begin + 1] = (begin, begin + 1, EDGE)
-    out, at = [], leave or last[stop]
-    while at[1] > entry[1]:
-        out.append(at)
-        at = last[at[0]]
-    return out[::-1]
+    stop, pairs = leave[1] if leave else len(text), model.pairs.get
+    path, dead = [entry], set()
+    choices = [model.at(text, entry[1])]
+    while True:
+        begin, left = path[-1][1], path[-1][2]
+        if not choices[-1]:
+            choices.pop()
+            dead.add(path.pop()[1:])
+            continue
+        end, piece = choices[-1].pop()
+        if piece != EDGE:
+            fits = pairs(left << 32 | piece)
+            if not (fits or fits is None and model.fit(left, piece)):
+                continue
+        if end < stop:
+            if not dead or (end, piece) not in dead:
+                path.append((begin, end, piece))
+                choices.append(model.at(text, end))
+        elif end == stop and (leave is None or leave == (begin, end, piece)):
+            return [*path[1:], (begin, end, piece)]
 
 
 def states(model: Pieces, text: str, place: int) -> list[State]:
