@@ -12,7 +12,10 @@ prefix of its shingles, rare ones first, long enough for that:
    grows by one shingle for each class it holds, so that partners still meet.
 3. Sets that meet under a key are compared in full. Each is first compared with
    one central set of the key, and links are joined into components. Only sets
-   of a key that are still apart after that are compared with each other.
+   of a key that are still apart after that are compared with each other. Sizes
+   and parities of 512 classes of shingles rule out most pairs before that: sets
+   differ in at least one shingle of every class in which their parities do. The
+   numbers of shingles in these classes settle it for large sets.
 
 No key, set or partner is left out at any size.
 """
@@ -37,6 +40,8 @@ RARE = 32  # sets that may hold a shingle before it needs a second one beside it
 MOST_FREQUENT = 1 << 20  # shingles known as frequent; no more can have a 2^20th of all rows
 PER_CLASS = 4  # shingles in which a set may differ, for each class of frequent ones
 SHARE = 4  # one possible shingle in four is looked at to find sets without partners
+PARITIES = 512
+OUTLINE = [f"parities{i}" for i in range(PARITIES // 64)]
 SET = ["set_a", "set_b", "n_shingles"]
 
 
@@ -67,15 +72,26 @@ def _sampled(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _class_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, how many shingles it has in each class."""
+    places = np.concatenate([np.empty(0, np.uint64), *sets]) >> np.uint64(20)
+    places = (places % np.uint64(PARITIES)).astype(np.int64)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return np.bincount(owners * PARITIES + places, minlength=len(sets) * PARITIES).reshape(-1, PARITIES)
+
+
 def _sets(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [s.astype(np.int64) for s in
-                    shingle_sets(batch.column("text").to_pylist(), width)]
-            yield pa.record_batch([batch.column("node"), batch.column("own"),
-                                   pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array(sets, pa.list_(pa.int64()))],
-                                  ["node", "own", "n", "shingles"])
+            sets = list(shingle_sets(batch.column("text").to_pylist(), width))
+            sizes = _class_sizes(sets)
+            parities = np.packbits(sizes & 1 == 1, axis=1).view(np.int64)
+            yield pa.record_batch(
+                [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
+                 *(pa.array(words) for words in parities.T.copy()),
+                 pa.array([s.tobytes() for s in np.minimum(sizes, 255).astype(np.uint8)], pa.binary()),
+                 pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["node", "n", *OUTLINE, "sizes", "shingles"])
 
     return run
 
@@ -124,25 +140,45 @@ def _index(percent: int, frequent: Broadcast[np.ndarray]) -> Callable[
             sizes = [len(k) for k in keys]
             yield pa.record_batch(
                 [pa.array(np.repeat(batch.column("node").to_numpy(), sizes)),
-                 pa.array(np.repeat(batch.column("own").to_numpy(), sizes)),
                  pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).astype(np.int64))],
-                ["node", "own", "key"])
+                ["node", "key"])
 
     return run
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    both = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
-    smaller, larger = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (smaller * 100 >= larger * percent) & (
-        both * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - both) * percent)
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, by their sizes and parities."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = sum((F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in OUTLINE),
+                 F.lit(0))
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (
+        differ * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def _close(percent: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs whose class sizes differ by no more than similar sets can."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
+                    .reshape(-1, PARITIES).astype(np.int16) for c in ("sizes_a", "sizes_b"))
+            differ = np.abs(x - y).sum(axis=1, dtype=np.int64)
+            kept = differ * (100 + percent) <= batch.column("total").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    return run
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full sets are similar enough."""
+    sized = sets.select("node", "n", "sizes")
+    pairs = (pairs.join(sized.toDF("a", "n_a", "sizes_a"), "a").join(sized.toDF("b", "n_b", "sizes_b"), "b")
+             .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("total"), "sizes_a", "sizes_b")
+             .mapInArrow(_close(percent), "a long, b long"))
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    sets = sets.select("node", "n", "shingles")
     return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.node"))
             .join(sets.alias("y"), F.col("b") == F.col("y.node"))
-            .where(_alike("x", "y", percent)).select("a", "b"))
+            .where(both * 100 >= (F.col("x.n") + F.col("y.n") - both) * percent).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -164,39 +200,52 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     own = (texts.mapInArrow(_sampled(width), "set_a long, shingle long")
            .groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last"))
            .where("set_a = last").groupBy("set_a").agg(F.count("*").alias("own")))
-    size, found = F.col("n_shingles"), F.coalesce("own", F.lit(0))
-    searched = saved(distinct.where(size * 100 >= (size + 1) * percent).join(own, "set_a", "left")
-                     .where(found * 100 <= size * (100 - percent)).select("node", found.alias("own")))
+    size = F.col("n_shingles")
+    # A stored table tells Spark its size: while it is small, no text is shuffled to find its rows.
+    searched = stored(
+        distinct.where(size * 100 >= (size + 1) * percent).join(own, "set_a", "left")
+        .where(F.coalesce("own", F.lit(0)) * 100 <= size * (100 - percent)).select("node"),
+        "searched-sets")
 
     sets = stored(texts.withColumnRenamed("doc_id", "node").join(searched, "node")
-                  .mapInArrow(_sets(width), "node long, own long, n long, shingles array<long>"),
+                  .mapInArrow(_sets(width), "node long, n long, "
+                              + ", ".join(f"{c} long" for c in OUTLINE)
+                              + ", sizes binary, shingles array<long>"),
                   "shingle-sets")
     total = sets.agg(F.sum("n")).first()[0] or 0
     frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
                 .where(F.col("count") > max(RARE, total // MOST_FREQUENT)).select("shingle").toArrow())
     frequent = docs.sparkSession.sparkContext.broadcast(
         np.sort(frequent.column("shingle").to_numpy().astype(np.uint64)))
-    keys = stored(sets.select("node", "own", "shingles").mapInArrow(
-        _index(percent, frequent), "node long, own long, key long"), "shingle-keys")
-
-    # The set with the fewest shingles of its own is near the middle of those that meet.
-    met = keys.groupBy("key").agg(F.count("*").alias("members"),
-                                  F.min(F.struct("own", "node")).alias("centre")).where("members > 1")
-    members = stored(look_up(keys, met, ["key"], "members").where("members is not null")
-                     .select("key", "node", F.col("centre.node").alias("centre")), "shingle-meetings")
-    pairs = members.where("node <> centre").select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    keys = stored(sets.select("node", "shingles").mapInArrow(
+        _index(percent, frequent), "node long, key long"), "shingle-keys")
+
+    met = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(look_up(keys, met, ["key"], "members").where("members is not null"),
+                     "shingle-meetings")
+    # The set that meets most others is near the middle of its group.
+    weights = stored(members.groupBy("node").agg(F.sum("members").alias("weight")), "set-weights")
+    central = (members.join(weights, "node").groupBy("key")
+               .agg(F.max(F.struct("weight", "node")).alias("centre")))
+    pairs = (members.join(central, "key").select("node", F.col("centre.node").alias("centre"))
+             .where("node <> centre").select(F.least("node", "centre").alias("a"),
+                                             F.greatest("node", "centre").alias("b")).distinct())
+    outlines = sets.drop("sizes", "shingles")
+    pairs = (pairs.join(outlines.alias("x"), F.col("a") == F.col("x.node"))
+             .join(outlines.alias("y"), F.col("b") == F.col("y.node"))
+             .where(_possible("x", "y", percent)).select("a", "b"))
     links = saved(_links(pairs, sets, percent))
     groups = saved(components(links))
     placed = members.join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"),
                                       F.max("component").alias("high")).where("low < high")
-    rest = placed.join(apart.select("key"), "key", "left_semi")
-    across = saved(_links(
-        rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
-                             & (F.col("x.component") < F.col("y.component")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent))
+    rest = placed.join(apart.select("key"), "key", "left_semi").join(outlines, "node")
+    pairs = (rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key"))
+                                  & (F.col("x.component") < F.col("y.component"))
+                                  & _possible("x", "y", percent))
+             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    across = saved(_links(pairs, sets, percent))
     if not across.isEmpty():
         groups = saved(components(links.unionAll(across)))
 
