@@ -50,7 +50,7 @@ def duplicate_text_files(spark: SparkSession, folder: str) -> DataFrame:
     prints = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2"),
+        F.sum(F.xxhash64(F.lit(1), "line_no", "line").cast("decimal(38,0)")).alias("h2"),
         F.sum(F.length("line").cast("long")).alias("chars"))
     groups = (prints.groupBy("n", "h1", "h2", "chars")
               .agg(F.min("path").alias("first_path"), F.count(F.lit(1)).alias("copies"))
