@@ -201,13 +201,13 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
            .groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last"))
            .where("set_a = last").groupBy("set_a").agg(F.count("*").alias("own")))
     size = F.col("n_shingles")
-    # A stored table tells Spark its size: while it is small, no text is shuffled to find its rows.
     searched = stored(
         distinct.where(size * 100 >= (size + 1) * percent).join(own, "set_a", "left")
         .where(F.coalesce("own", F.lit(0)) * 100 <= size * (100 - percent)).select("node"),
         "searched-sets")
 
-    sets = stored(texts.withColumnRenamed("doc_id", "node").join(searched, "node")
+    # The join is the same for tables of every size.
+    sets = stored(texts.withColumnRenamed("doc_id", "node").join(searched.hint("merge"), "node")
                   .mapInArrow(_sets(width), "node long, n long, "
                               + ", ".join(f"{c} long" for c in OUTLINE)
                               + ", sizes binary, shingles array<long>"),
