@@ -170,6 +170,21 @@ def slide_changes(history: DataFrame, slide: str = "15 seconds", key: str = "id"
         F.count_if(F.col("same") == 1).alias("unchanged"))
 
 
+def slide_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per slide, the rows of two windowed snapshots and how many have no equal row in the other.
+
+    Equal rows pair off one to one, nulls being equal. Both sides are counted in
+    one pass, so slides are neither joined nor gathered.
+    """
+    row = ["window_end", "id", "name", "maxtime"]
+    counted = (left.select(*row, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+               .unionByName(right.select(*row, F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+               .groupBy(*row).agg(F.sum("_l").alias("l"), F.sum("_r").alias("r")))
+    return counted.groupBy("window_end").agg(
+        F.sum("l").alias("left_rows"), F.sum("r").alias("right_rows"),
+        F.sum(F.abs(F.col("l") - F.col("r"))).alias("different_rows"))
+
+
 def compacted_topics(envelopes: DataFrame) -> DataFrame:
     """The last message of every key on each partition, without deleted and null keys.
 

@@ -186,6 +186,21 @@ SELECT id, {_update_json('id', 'name', 'maxtime')} AS value FROM profile_snapsho
 SELECT id, max(time) AS maxtime FROM recs GROUP BY id""",
 
     "windowed_snapshot_history": _HISTORY,
+    "stream_equals_batch_latest": f"""
+SELECT window_end, count(*) AS stream_rows, count(*) AS batch_rows, 0 AS different_rows
+FROM ({_HISTORY})
+WHERE window_end <= (SELECT {_ts_ms('(max(' + _ms('"timestamp"') + ') // 15000 + 1) * 15000')}
+                     FROM envelopes WHERE topic = 'profile_updates')
+GROUP BY window_end""",
+
+    "watermark_drop_log": EVENTS_CTE + """
+, r AS (SELECT """ + _ms('"timestamp"') + """ // 15000 + 1 AS step, time FROM ev),
+s AS (SELECT step, max(time) AS latest FROM r GROUP BY step),
+w AS (SELECT step, max(latest) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   - INTERVAL 5 SECOND AS watermark FROM s)
+SELECT """ + _ts_ms("step * 15000") + """ AS window_end, watermark, count(*) AS rows,
+       count(*) FILTER (WHERE time <= watermark) AS dropped
+FROM r JOIN w USING (step) GROUP BY step, watermark""",
     "windowed_latest_snapshot": _FINAL_WINDOW,
 
     "snapshot_as_of": records_cte() + """

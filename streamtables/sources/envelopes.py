@@ -8,7 +8,7 @@ one message; ``stored_messages`` keeps one of each.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,6 +129,29 @@ def topic_read(envelopes: DataFrame, topics: str | Sequence[str] = "profile_upda
     return stored_messages(picked)
 
 
+def hours_landing_in_turn(envelopes: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Replay messages as a stream whose files land hour by hour (UTC arrival).
+
+    Each step moves the next hour into the landing folder and gives the stream
+    over it, for a job to read to its end before the next step. The messages are
+    written once, in files of even size, so a busy hour has several. Without any
+    messages, there is one step over an empty folder.
+    """
+    spark = envelopes.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hours = envelopes.withColumn("hour", F.floor(F.unix_seconds("timestamp") / 3600))
+    hours.hint("rebalance", F.col("hour")).write.partitionBy("hour").parquet(f"{folder}/waiting")
+    files.mkdirs(path(f"{folder}/landed/none"))
+    written = spark.read.schema("hour long").parquet(f"{folder}/waiting").distinct().collect()
+    for hour in sorted(r.hour for r in written):
+        if not files.rename(path(f"{folder}/waiting/hour={hour}"), path(f"{folder}/landed/{hour}")):
+            raise OSError(f"could not move hour {hour} to {folder}/landed")
+        yield read_envelope_stream(spark, f"{folder}/landed/*")
+    if not written:
+        yield read_envelope_stream(spark, f"{folder}/landed/*")
+
+
 def utf8_text(column: str | Column) -> Column:
     """Bytes decoded as UTF-8; invalid sequences become U+FFFD, null stays null."""
     col = F.col(column) if isinstance(column, str) else column
