@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from streamtables.llm.batches import slices
 from streamtables.llm.tokens import encoder
 
-GROUP_DOCUMENTS = 4096
+GROUP_PIECES = 8192
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -87,15 +87,21 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int = 20
     return rows.mapInArrow(_cut(tokenizer, end_id, room), PIECE_SCHEMA)
 
 
-def pack(pieces: DataFrame, documents: int, room: int = 2048,
-         group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+def most_pieces(docs: DataFrame, room: int = 2048) -> int:
+    """The largest number of pieces that ``docs`` can give: no token is shorter than a byte."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.agg(F.coalesce(F.sum(F.floor(size / room) + 1), F.lit(0))).first()[0]
+
+
+def pack(pieces: DataFrame, most: int, room: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """``pieces`` with sequence_id and offset: which sequence each lies in, and where.
 
-    ``documents`` is about how many documents there are; it sets the number of
-    groups packed apart. Sequences are filled from offset 0 without gaps. Every
-    other column of ``pieces`` is kept.
+    ``most`` is the largest number of pieces there can be (see ``most_pieces``). It
+    sets the number of groups packed apart, so that a group stays small however long
+    the documents are. Sequences are filled from offset 0 without gaps. Every other
+    column of ``pieces`` is kept.
     """
-    groups = max(1, -(-documents // group_documents))
+    groups = max(1, -(-most // group_pieces))
     schema = pieces.drop("sequence_id", "offset").schema.add("sequence_id", "long").add("offset", "long")
 
     def run(key: tuple, table: pa.Table) -> pa.Table:

@@ -62,7 +62,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     pieces = packing.document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=1)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, docs.count()).select(
+    return packing.pack(pieces, packing.most_pieces(docs)).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
