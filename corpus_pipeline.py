@@ -77,7 +77,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into token pieces and place these in sequences of 2048."""
     pieces = packing.document_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=50256)
-    return packing.pack(pieces, docs.count())
+    return packing.pack(pieces, packing.most_pieces(docs))
 
 
 STAGES = [
