@@ -2,8 +2,10 @@
 
 The lines that repeat between documents are put into a sharded index: per
 shard a minimal perfect hash function over the line hashes, and arrays of
-fingerprints, document counts and keepers in the order it gives. Documents look
-their lines up in those arrays, so lines are never joined with documents.
+fingerprints, document counts and keepers in the order it gives. The hashes of all
+lines go to the tasks that hold their shards and are looked up there, so that a
+task reads few shards however large the index is. Only the numbers of the lines to
+drop come back to the documents.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.llm.batches import saved, slices, texts_of
@@ -25,6 +27,7 @@ from streamtables.session import fresh_dir
 
 SHARD_LINES = 1 << 18
 NO_ID = np.iinfo(np.int64).min
+ROW_KEY = ["doc_id", "hash1", "hash2"]  # rows that agree in these lose the same lines
 
 
 class PerfectHash:
@@ -96,6 +99,21 @@ def _keys(min_length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _numbered(min_length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every long line of every text, with the columns that name its row."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [(row, *x) for row, text in enumerate(batch.column("text").to_pylist())
+                     for x in line_hashes(text, min_length)]
+            row, number, a, b = (np.array(x, np.uint64).astype(np.int64)
+                                 for x in (zip(*found) if found else [()] * 4))
+            named = batch.select(ROW_KEY).take(pa.array(row))
+            yield pa.record_batch([*named.columns, pa.array(number), pa.array(a), pa.array(b)],
+                                  [*ROW_KEY, "number", "a", "b"])
+
+    return run
+
+
 def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
     a, b = (table.column(c).to_numpy().astype(np.uint64) for c in ("a", "b"))
     index = PerfectHash.build(a, b)
@@ -108,9 +126,9 @@ def _build_shard(key: tuple, table: pa.Table) -> pa.Table:
                      **{k: pa.array([v.tobytes()], pa.binary()) for k, v in arrays.items()}})
 
 
-@functools.lru_cache(maxsize=12)
+@functools.lru_cache(maxsize=2)
 def _shard(uri: str) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray]:
-    """One shard's arrays; a worker keeps the last few."""
+    """One shard's arrays; lines come sorted by shard, so a worker needs few at a time."""
     system, path = FileSystem.from_uri(uri)
     with system.open_input_file(path) as handle:
         row = pq.ParquetFile(handle).read().to_pylist()[0]
@@ -120,40 +138,46 @@ def _shard(uri: str) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray]:
     return PerfectHash(sizes.tolist(), rest[0]), *rest[1:]
 
 
-def _drop(files: dict[int, str], shards: int, min_documents: int, min_length: int) -> Callable[
+def _look_up(files: dict[int, str], min_documents: int) -> Callable[
         [Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def repeated(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Whether each line is frequent and kept by another document."""
-        out, home = np.zeros(len(a), bool), (a % np.uint64(shards)).astype(np.int64)
-        for shard in np.unique(home):
-            if shard in files:
-                index, prints, documents, keepers = _shard(files[shard])
-                mine = np.flatnonzero(home == shard)
-                at = index(a[mine], b[mine])
-                known = (at >= 0) & (prints[at] == b[mine])
-                out[mine] = known & (documents[at] >= min_documents) & (keepers[at] != ids[mine])
-        return out
-
+    """The lines that are frequent and kept by another document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = batch.column("text").to_pylist()
-            found = [(row, *x) for row, text in enumerate(texts) for x in line_hashes(text, min_length)]
-            row, number, a, b = (np.array(x, np.uint64) for x in (zip(*found) if found else [()] * 4))
+        for batch in batches:
+            a, b = (batch.column(c).to_numpy().astype(np.uint64) for c in ("a", "b"))
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
-            drop: dict[int, set[int]] = {}
-            for i in np.flatnonzero(repeated(a, b, ids[row.astype(np.int64)])):
-                drop.setdefault(int(row[i]), set()).add(int(number[i]))
-            kept = [text if i not in drop else b"\n".join(
-                [line for n, line in enumerate(text.split(b"\n")) if n not in drop[i]])
-                for i, text in enumerate(texts)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([t.count(b"\n") + 1 for t in texts], pa.int64()),
-                 pa.array([len(drop.get(i, ())) for i in range(len(texts))], pa.int64()),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_lines", "n_dropped", "text"])
+            home, drop = batch.column("shard").to_numpy(), np.zeros(len(a), bool)
+            for shard in np.unique(home):
+                if shard in files:
+                    index, prints, documents, keepers = _shard(files[shard])
+                    mine = np.flatnonzero(home == shard)
+                    at = index(a[mine], b[mine])
+                    known = (at >= 0) & (prints[at] == b[mine])
+                    drop[mine] = known & (documents[at] >= min_documents) & (keepers[at] != ids[mine])
+            yield batch.select([*ROW_KEY, "number"]).filter(pa.array(drop))
 
     return run
 
 
+def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text without the lines whose numbers come with it."""
+    for batch in slices(batches):
+        texts, lines, dropped = [], [], []
+        for text, numbers in zip(batch.column("text").to_pylist(), batch.column("numbers").to_pylist()):
+            drop = set(numbers or ())
+            lines.append(text.count(b"\n") + 1)
+            dropped.append(len(drop))
+            texts.append(b"\n".join([line for n, line in enumerate(text.split(b"\n")) if n not in drop])
+                         if drop else text)
+        yield pa.record_batch([batch.column("doc_id"), pa.array(lines, pa.int64()), pa.array(dropped, pa.int64()),
+                               pa.array(texts, pa.binary())], ["doc_id", "n_lines", "n_dropped", "text"])
+
+
+def _home(shards: int) -> Column:
+    """A line's shard: its first hash, read as unsigned, modulo the number of shards."""
+    return F.expr("cast(cast(a as decimal(20,0)) + if(a < 0, 18446744073709551616, 0) as decimal(20,0))"
+                  f" % {shards}").cast("long")
+
+
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
     """Every document without the lines that at least ``min_documents`` documents hold.
 
@@ -170,13 +194,23 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
         .where("documents > 1"))
     shards = max(1, -(-repeated.count() // SHARD_LINES))
     folder = fresh_dir(docs.sparkSession, "line-index")
-    home = F.expr(f"cast(cast(a as decimal(20,0)) + if(a < 0, 18446744073709551616, 0) as decimal(20,0)) % {shards}")
-    (repeated.withColumn("shard", home.cast("long")).groupBy("shard").applyInArrow(
+    (repeated.withColumn("shard", _home(shards)).groupBy("shard").applyInArrow(
         _build_shard, "shard long, sizes binary, words binary, prints binary, documents binary, "
                       "keepers binary").write.partitionBy("shard").parquet(folder))
     files = {}
     if not repeated.isEmpty():
         files = {r["shard"]: r["file_path"] for r in docs.sparkSession.read.parquet(folder)
                  .select("shard", "_metadata.file_path").collect()}
-    return texts_of(docs).mapInArrow(_drop(files, shards, min_documents, min_length),
-                                     "doc_id long, n_lines long, n_dropped long, text binary")
+    rows = (texts_of(docs).withColumn("hash1", F.xxhash64("text"))
+            .withColumn("hash2", F.xxhash64(F.lit(1), "text")))
+    # Ranges of (shard, document) are of even size, also where one line is in most documents.
+    dropped = (rows.mapInArrow(_numbered(min_length), "doc_id long, hash1 long, hash2 long, number long, "
+                                                      "a long, b long")
+               .withColumn("shard", _home(shards)).repartitionByRange("shard", "doc_id", "hash1")
+               .sortWithinPartitions("shard")
+               .mapInArrow(_look_up(files, min_documents), "doc_id long, hash1 long, hash2 long, number long")
+               .groupBy(*ROW_KEY).agg(F.collect_set("number").alias("numbers")).alias("dropped"))
+    same_row = [F.col(f"rows.{c}").eqNullSafe(F.col(f"dropped.{c}")) for c in ROW_KEY]
+    return (rows.alias("rows").join(dropped.hint("merge"), same_row, "left")
+            .select("rows.doc_id", "text", "numbers")
+            .mapInArrow(_without, "doc_id long, n_lines long, n_dropped long, text binary"))

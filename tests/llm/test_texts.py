@@ -51,7 +51,7 @@ def test_encoder_equals_the_library(name):
 
 def test_packed_pieces_cover_every_document_once(odd_documents):
     pieces = packing.document_pieces(odd_documents, queries.tokenizer_file("byte_bpe_50k.json"), 1)
-    rows = packing.pack(pieces, 13, group_documents=5).collect()
+    rows = packing.pack(pieces, 13, group_pieces=5).collect()
     for i, text in enumerate(ODD):
         own = sorted((r for r in rows if r.doc_id == i * 7), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in own), np.uint32).tolist()
@@ -66,10 +66,21 @@ def test_packed_pieces_cover_every_document_once(odd_documents):
 def test_pieces_without_ids_are_packed_in_many_groups(spark):
     docs = spark.createDataFrame([(None, f"text {i}") for i in range(60)], "doc_id long, text string")
     pieces = packing.document_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), 1)
-    rows = packing.pack(pieces, 60, group_documents=10).collect()
+    rows = packing.pack(pieces, 60, group_pieces=10).collect()
     assert len(rows) == 60 and len({r.sequence_id % 6 for r in rows}) > 3
 
 
+def test_long_documents_spread_over_groups(spark):
+    docs = spark.createDataFrame([(i, f"{i} and so on " * 4000) for i in range(4)] + [(9, None)],
+                                 "doc_id long, text string")
+    most = packing.most_pieces(docs)
+    pieces = packing.document_pieces(docs, queries.tokenizer_file("byte_bpe_50k.json"), 1)
+    groups = -(-most // 10)
+    rows = packing.pack(pieces, most, group_pieces=10).collect()
+    assert len(rows) <= most and len({r.sequence_id % groups for r in rows}) > groups // 2
+    assert packing.most_pieces(docs.limit(0)) == 0
+
+
 def test_first_fit_decreasing_matches_a_plain_loop():
     draw = random.Random(2)
     sizes = [draw.randint(1, 100) for _ in range(500)]
@@ -111,6 +122,27 @@ def test_repeated_lines_stay_in_the_last_document(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_lines_match_a_plain_count_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 4)
+    draw = random.Random(5)
+    lines = [f"line {i} " + "made up for the test " * 2 for i in range(60)] + ["short", "", "\t"]
+    rows = [(draw.choice([None, *range(80)]), "\n".join(draw.choices(lines, k=draw.randint(0, 12))))
+            for _ in range(120)]
+    rows += [(None, lines[0])] * 3
+    held: dict[str, list[int]] = {}
+    for doc_id, text in rows:
+        for line in {x.strip() for x in text.split("\n") if len(x.strip()) >= 40}:
+            held.setdefault(line, []).append(-1 if doc_id is None else doc_id)
+    want = []
+    for doc_id, text in rows:
+        own = -1 if doc_id is None else doc_id
+        kept = [x for x in text.split("\n") if len(held.get(x.strip(), ())) < 5 or max(held[x.strip()]) == own]
+        want.append((own, text.count("\n") + 1, text.count("\n") + 1 - len(kept), "\n".join(kept)))
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_lines, r.n_dropped, bytes(r.text).decode())
+                  for r in got) == sorted(want)
+
+
 def test_perfect_hash_numbers_each_key_once():
     a, b = np.random.default_rng(3).integers(0, 2**63, (2, 5000), dtype=np.uint64)
     a[:50] = 7  # equal first halves
