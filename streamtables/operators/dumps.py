@@ -38,6 +38,15 @@ def _already_loaded(lines: DataFrame, loaded: DataFrame) -> DataFrame:
             .where("equal = lines").groupBy("path").agg(F.min("same_as").alias("same_as")))
 
 
+def last_values(lines: DataFrame) -> DataFrame:
+    """One row per key of the dumps: key and the value on its last line, which may be null.
+
+    Dumps follow each other by path in code point order, lines by their number.
+    """
+    rows = parse_kv_lines(lines, keep=["path", "line_no"]).where("key IS NOT NULL")
+    return rows.groupBy("key").agg(F.max_by("value", F.struct("path", "line_no")).alias("value"))
+
+
 def load_new_dumps(lines: DataFrame, table: str, root: str) -> DataFrame:
     """Append the dumps among ``lines`` (path, line_no, line) that ``table`` lacks.
 

@@ -57,6 +57,20 @@ def prior_max(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[st
             .drop("_inside", "_before"))
 
 
+def numbered(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str], out: str) -> DataFrame:
+    """Number the rows of each key from 0 along ``order``, a total order; all rows if ``key`` is empty.
+
+    ``bucket`` must be non-decreasing along ``order`` within a key.
+    """
+    key = list(key)
+    inside = F.row_number().over(Window.partitionBy(*key, bucket).orderBy(*order))
+    before = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*key, bucket).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *key, bucket, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return (df.withColumn("_inside", inside).join(carried, [*key, bucket])
+            .withColumn(out, F.col("_before") + F.col("_inside") - 1).drop("_inside", "_before"))
+
+
 def neighbour(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str],
               value: str, out: str, exists_out: str, direction: str = "previous") -> DataFrame:
     """The ``value`` of the previous (or next) row of the same key in ``order``.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streamtables.functions.records import compact_update_json, envelope_records
 from streamtables.operators import dumps, latest, offsets, tables
 from streamtables.operators.catch_up import catch_up
+from streamtables.operators.repartition import repartition_topic
 from streamtables.plans import topic_reports as reports
 from streamtables.plans.text_reports import kv_lines, text_files
 from streamtables.session import fresh_dir, fresh_name
@@ -128,6 +129,15 @@ def topic_archive_dedup(spark: SparkSession, folder: str, name: str | None = Non
                                     "timestamp", "timestampType", "hour")
 
 
+def topic_repartition(spark: SparkSession, folder: str, topic: str = reports.UPDATES) -> DataFrame:
+    """Write a topic anew with twice as many partitions; returns where each message went."""
+    messages = reports.topic_messages(spark, folder, topic)
+    partitions = messages.select("partition").distinct().count()
+    log = repartition_topic(messages, max(1, 2 * partitions), f"{fresh_dir(spark, 'topics')}/{topic}")
+    return log.select(F.col("old_partition").alias("partition"), F.col("old_offset").alias("offset"),
+                      F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"))
+
+
 def commit_offsets_after_run(spark: SparkSession, folder: str, group: str = "snapshot-writer",
                              topic: str = reports.UPDATES, output: str | None = None,
                              commits: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators import latest, offsets, timelines
+from streamtables.operators.dumps import last_values
+from streamtables.plans.text_reports import kv_lines
 from streamtables.plans.topic_reports import (RECORD_ID, SLIDE_MS, UPDATES, envelopes, event_rows,
                                               table, topic_messages, update_records,
                                               windowed_snapshot_history)
@@ -40,6 +42,17 @@ def snapshot_churn(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.unix_millis("window_end") - SLIDE_MS <= F.unix_millis("latest")).drop("latest"))
 
 
+def update_value_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile update with the value that the key/value dumps hold for its profile.
+
+    Each key has one value, so no update is doubled, and a profile with a large part
+    of all updates can be joined in several tasks.
+    """
+    updates = update_records(spark, folder).select(*RECORD_ID, "id", "name", "time")
+    values = last_values(kv_lines(spark, folder)).withColumnRenamed("key", "id")
+    return updates.join(values, "id", "left").select(*updates.columns, "value")
+
+
 def consumer_read_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long messages wait for each consumer group, and how many it reads too late."""
     messages = envelopes(spark, folder).select("topic", "partition", "offset", "timestamp")

@@ -556,4 +556,31 @@ SELECT time, id, name, count(*) AS count FROM ev GROUP BY ALL""",
 , v AS (SELECT * FROM ev WHERE id IS NOT NULL AND time IS NOT NULL),
 m AS (SELECT id, max(time) AS maxtime FROM v GROUP BY id)
 SELECT v.id, v.name, v.time FROM v JOIN m ON v.id = m.id AND v.time = m.maxtime""",
+
+    "update_value_lookup": records_cte() + ", " + KV_CTE.strip().removeprefix("WITH ") + """
+, last_line AS (SELECT key, value FROM kv WHERE key IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY key ORDER BY path DESC, line_no DESC) = 1)
+SELECT "partition", "offset", item, id, name, time, last_line.value
+FROM recs LEFT JOIN last_line ON last_line.key = recs.id""",
+
+    "payload_field_report": """
+WITH msg AS (
+  SELECT topic, "timestamp", decode(value) AS v FROM envelopes WHERE value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1),
+whole AS (SELECT *, row_number() OVER () AS n FROM (
+  SELECT topic, "timestamp", CASE WHEN json_valid(v) THEN v END AS j FROM msg) WHERE j IS NOT NULL),
+objects AS (
+  SELECT topic, "timestamp", n, 0 AS item, j FROM whole WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT * FROM (SELECT topic, "timestamp", n, generate_subscripts(json_extract(j, '$[*]'), 1) AS item,
+                        unnest(json_extract(j, '$[*]'))::VARCHAR AS j
+                 FROM whole WHERE json_type(j) = 'ARRAY') WHERE json_type(j) = 'OBJECT'),
+fields AS (
+  SELECT DISTINCT topic, "timestamp", n, item, e.key AS field,
+         CASE WHEN e.type = 'VARCHAR' THEN 'string'
+              WHEN e.type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer'
+              WHEN e.type = 'DOUBLE' THEN 'decimal' ELSE lower(e.type) END AS type
+  FROM objects, json_each(objects.j) e)
+SELECT topic, field, type, count(*) AS objects, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM fields GROUP BY ALL""",
 }

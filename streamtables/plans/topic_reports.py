@@ -15,11 +15,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtables.functions.fields import field_report
 from streamtables.functions.records import (envelope_records, json_encode,
                                             timestamp_form_rows)
 from streamtables.functions.text import line_tokens
 from streamtables.operators import latest, offsets, quality, windows, words
-from streamtables.sources.envelopes import (ENVELOPE_COLUMNS, on_topics, read_envelopes,
+from streamtables.sources.envelopes import (ENVELOPE_COLUMNS, MESSAGE_ID, on_topics, read_envelopes,
                                             spread, stored_messages, topic_read, utf8_text)
 
 UPDATES = "profile_updates"
@@ -60,6 +61,11 @@ def update_records(spark: SparkSession, folder: str, once: bool = True,
     return records.dropDuplicates(RECORD_ID) if once else records
 
 
+def payload_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and types that each topic's JSON payloads carry, and since when."""
+    return field_report(spread(envelopes(spark, folder).select(*MESSAGE_ID, "timestamp", "value")))
+
+
 # -- reading and decoding ---------------------------------------------------
 
 def json_records_read(spark: SparkSession, folder: str) -> DataFrame:
