@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtables.operators.ordered import with_parts
+from streamtables.session import staged
 
 
 def as_of(events: DataFrame, updates: DataFrame, key: str, time: str, order: Sequence[str],
@@ -23,6 +24,7 @@ def as_of(events: DataFrame, updates: DataFrame, key: str, time: str, order: Seq
     type). Returns the columns of ``events`` and ``update``, a struct with those
     of ``updates``: null where there is none, as for events without key or time.
     """
+    events = staged(events, "as-of-events")  # read three times below
     event = F.struct(*events.columns)
     in_force = (updates.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, time)
                 .agg(F.max_by(F.struct(*updates.columns), F.struct(*order)).alias("update")))

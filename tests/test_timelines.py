@@ -7,6 +7,8 @@ import random
 
 from streamtables.operators import latest, offsets, timelines
 from streamtables.operators.ordered import with_parts
+from streamtables.plans import topic_reports
+from streamtables.sources.envelopes import ENVELOPE_SCHEMA
 
 EVENT, UPDATE = "id int, at long, event int", "id int, at long, seq int, name string"
 MOMENT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -90,3 +92,13 @@ def test_slide_changes_keep_both_laws(spark):
         same = sum(new[i] == old[i] for i in both)
         want = (len(new) - len(both), len(old) - len(both), len(both) - same, same)
         assert got.get(n, (0, 0, 0, 0)) == want
+
+
+def test_events_are_parsed_by_the_tasks_that_read_them(spark, tmp_path):
+    value = b'{"id":1,"name":"a","time":1793599202}'
+    rows = [(None, value, "profile_events", 0, i // 2, MOMENT, 0) for i in range(6)]  # stored twice
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/envelopes.parquet")
+    events = topic_reports.event_rows(spark, str(tmp_path))
+    assert sorted((r.offset, r.id, r.name) for r in events.collect()) == [(i, 1, "a") for i in range(3)]
+    after_shuffle = events._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)[0]
+    assert "from_json" not in after_shuffle
