@@ -7,8 +7,9 @@ import json
 from pyspark.sql import functions as F
 
 from streamtables.functions.kv import load_problem, parse_kv_lines
-from streamtables.functions.records import (compact_update_json, json_records,
-                                            parse_timestamp_form)
+from streamtables.functions.records import (FLAT_OBJECT, RECORD_SCHEMA, STRICT, compact_update_json,
+                                            json_records, parse_timestamp_form, parsed_elements,
+                                            payload_elements)
 from streamtables.functions.text import tokenize
 
 
@@ -149,3 +150,16 @@ def test_times_beyond_timestamps_and_long_fractions(spark):
     rows = df.select(parse_timestamp_form(F.col("message")).alias("p")).select(
         "p.id", F.unix_micros("p.time").alias("t")).collect()
     assert [(r.id, r.t) for r in rows] == [(1, None), (2, None), (3, 1793599200123456)]
+
+
+def test_flat_payloads_are_parsed_as_strictly_as_all_others(spark):
+    # Made-up payloads, most of them broken on purpose.
+    texts = ['{"id":1,"name":"a","time":2}', ' {"id":1,"name":"a"}\n', '{"id":1}}', '{"id":1}{"id":2}', '{"id":1} x',
+             '{"id":1', '{"id":1,"time":NaN}', '{"id":1,oops}', '{"id":1},"end":1', "{'id':1}", '{"id":1,"x":{"id":2}}',
+             '{"id":3000000000,"name":"a\\9","name":"b"}', '{"id":"1","name":"b"}', "{}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    whole = F.transform(payload_elements(F.col("t")), lambda e: F.from_json(e, RECORD_SCHEMA, STRICT))
+    for row in df.select("t", parsed_elements(F.col("t")).alias("got"), whole.alias("want")).collect():
+        assert [tuple(r or [None] * 3) for r in row.got] == [tuple(r or [None] * 3) for r in row.want], row.t
+    flat = df.where(F.col("t").rlike(FLAT_OBJECT))
+    assert {'{"id":1,"name":"a","time":2}', "{}"} <= {r.t for r in flat.collect()}
