@@ -23,18 +23,33 @@ from pyspark.sql import functions as F
 
 from streamtables.session import staged
 
+# Rows that one task scans in order, and those below which more tasks gain nothing.
+PART_ROWS = 250_000
+SMALL_PART_ROWS = 10_000
 
-def with_parts(df: DataFrame, key: Sequence[str], order: str, parts: int | None = None) -> DataFrame:
+
+def with_parts(df: DataFrame, key: Sequence[str], order: str, parts: int | None = None,
+               scan_by: Sequence[str] | None = None) -> DataFrame:
     """Stage the rows with a column ``part`` that never falls along ``order`` within a key.
 
     Parts are ranges of (key, order) that hold about as many rows each, as a
     sample shows; rows equal in both stay together. ``parts`` sets their number;
-    by default it is the session's number of shuffle partitions, or fewer for
-    little data.
+    by default it follows the number of rows, so that a part takes a task the same
+    memory however large the table is. The rows come dealt out by part and
+    ``scan_by``, the key of the scans that follow (``key`` by default), which
+    therefore run on tasks of that size too.
     """
-    ranges = ([parts] if parts else []) + [*key, order]
-    return staged(df.repartitionByRange(*ranges).withColumn("part", F.spark_partition_id()),
-                  "ordered-parts")
+    rows = staged(df, "ordered-rows")
+    parts = parts or _parts_for(rows)
+    ranges = rows.repartitionByRange(parts, *key, order).withColumn("part", F.spark_partition_id())
+    return staged(ranges, "ordered-parts").repartition(parts, *(key if scan_by is None else scan_by), "part")
+
+
+def _parts_for(rows: DataFrame) -> int:
+    """Parts of at most ``PART_ROWS`` rows; of fewer if that leaves cores idle."""
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(-(-n // PART_ROWS), min(cores, n // SMALL_PART_ROWS), 1)
 
 
 def prior_max(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str],

@@ -130,7 +130,8 @@ def name_change_history(records: DataFrame) -> DataFrame:
 
     Order within an id: time, then arrival timestamp, partition, offset,
     item. A row starts where the name differs from the previous record's
-    (null equals null); ``valid_to`` is the next stretch's start.
+    (null equals null); ``valid_to`` is the next stretch's start. Records stored
+    twice start no row of their own.
     """
     order = ["time", *ARRIVAL_ORDER]
     valid = with_parts(valid_records(records).select("id", "name", *order), ["id"], "time")

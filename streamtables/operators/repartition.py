@@ -63,11 +63,13 @@ def new_positions(messages: DataFrame, partitions: int) -> DataFrame:
     clocked = staged(prior_max(log, ["partition"], "part", ["offset"], "timestamp").select(
         "partition", "offset", "new_partition", F.greatest("timestamp", "prior_max").alias("clock")),
         "message-clocks")
-    without_key = with_parts(clocked.where("new_partition IS NULL"), ["clock", "partition"], "offset")
+    without_key = with_parts(clocked.where("new_partition IS NULL"), ["clock", "partition"], "offset",
+                             scan_by=[])
     in_turn = numbered(without_key, [], "part", LOG_ORDER, "turn").withColumn(
         "new_partition", (F.col("turn") % partitions).cast("int"))
     placed = clocked.where("new_partition IS NOT NULL").unionByName(in_turn.select(*clocked.columns))
-    return numbered(with_parts(placed, ["new_partition", "clock", "partition"], "offset"),
+    return numbered(with_parts(placed, ["new_partition", "clock", "partition"], "offset",
+                               scan_by=["new_partition"]),
                     ["new_partition"], "part", LOG_ORDER, "new_offset").select(
         "partition", "offset", "new_partition", "new_offset")
 

@@ -52,8 +52,9 @@ def test_hot_key_latest_and_ordered_scans_match_brute_force(spark):
             stretches.append([r[4], r[5], r[6], None])
             if len(stretches) > 1 and stretches[-2][0] == r[4]:
                 stretches[-2][3] = r[6]
-    got = Counter(tuple(r) for r in name_change_history(df).collect())
-    assert got == Counter(tuple(s) for s in stretches)
+    for stored in (df, df.union(df)):  # records stored twice add no stretches
+        got = Counter(tuple(r) for r in name_change_history(stored).collect())
+        assert got == Counter(tuple(s) for s in stretches)
 
 
 def test_rank_form_trims_before_the_shuffle(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from streamtables.operators import latest, offsets, timelines
+from streamtables.operators import latest, offsets, ordered, timelines
 from streamtables.operators.ordered import with_parts
 from streamtables.plans import topic_reports
 from streamtables.sources.envelopes import ENVELOPE_SCHEMA
@@ -32,6 +32,14 @@ def test_a_large_key_runs_through_many_parts(spark):
     assert all(high < low for (_, high), (low, _) in zip(spans, spans[1:]))
 
 
+def test_parts_stay_small_however_many_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "PART_ROWS", 200)
+    for n in (1000, 8000):
+        found = with_parts(spark.range(n).selectExpr("id % 50 AS id", "id AS at"), ["id"], "at")
+        sizes = [len(rows) for rows in found.rdd.glom().collect()]
+        assert sum(sizes) == n and max(sizes) < 800
+
+
 def test_as_of_matches_brute_force_across_parts(spark):
     events = hot_rows(1)
     updates = [(i, at, seq, random.Random(seq).choice(["a", "b", None])) for i, at, seq in hot_rows(2, 90)]
